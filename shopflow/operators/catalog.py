@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from html.parser import HTMLParser
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shopflow.functions.lookups import PRODUCT_EVENT_PRIORITY
@@ -18,6 +21,10 @@ from shopflow.functions.text import title_case
 
 CATALOG_COLUMNS = ["product_id", "ip", "url"]
 
+# The page parser runs in Python workers; shipping this module's functions by
+# value lets them run where the package itself is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _present(col: Column) -> Column:
     return col.isNotNull() & (col != F.lit(""))

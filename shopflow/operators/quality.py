@@ -97,14 +97,11 @@ DEFAULT_EXPECTATIONS = [
 
 def check_expectations(metrics: DataFrame, rules: list[tuple[str, str, float]] = DEFAULT_EXPECTATIONS,
                        tolerance: float = 0.1) -> DataFrame:
-    """Compare metrics (one row of columns named by check) with (check, kind,
-    target) rules: 'about' within a relative tolerance, 'above', 'equal'."""
+    """Compare metrics (rows of check_name, actual) with (check, kind, target)
+    rules: 'about' within a relative tolerance, 'above', 'equal'."""
     spark = metrics.sparkSession
     rule_df = spark.createDataFrame(rules, "check_name string, kind string, target double")
-    long = metrics.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("check_name"), F.col(c).cast("double").alias("actual"))
-        for c in metrics.columns])).alias("m")).select("m.*")
-    joined = rule_df.join(long, "check_name", "left")
+    joined = rule_df.join(metrics.select("check_name", F.col("actual").cast("double")), "check_name", "left")
     actual, target = F.col("actual"), F.col("target")
     ok = (F.when(F.col("kind") == "about", F.abs(actual - target) <= F.lit(tolerance) * target)
           .when(F.col("kind") == "above", actual > target)
