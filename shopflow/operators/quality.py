@@ -192,24 +192,31 @@ def profile_table(df: DataFrame, table_name: str, date_columns: dict[str, Column
 
 
 def approx_profile(df: DataFrame, date_columns: dict[str, Column] | None = None, rsd: float = 0.01) -> DataFrame:
-    """Per column: exact rows and nulls, and a HyperLogLog++ distinct estimate, in
-    one pass with no shuffle of the values themselves."""
+    """Per column: exact rows and nulls, and a HyperLogLog++ distinct estimate.
+
+    Cells are unpivoted to (column, value) and aggregated per column: each task
+    keeps one sketch per column and only those sketches are shuffled, so the
+    cost does not grow with the number of distinct values."""
     date_columns = date_columns or {}
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in df.columns:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"n_{c}"),
-                 F.approx_count_distinct(F.col(c).cast("string"), rsd).alias(f"d_{c}")]
-    for c, e in date_columns.items():
-        aggs += [F.min(e).alias(f"min_{c}"), F.max(e).alias(f"max_{c}")]
-    one = df.agg(*aggs)
-    none = F.lit(None).cast("date")
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col("_rows").cast("long").alias("row_count"),
-                     F.col(f"n_{c}").cast("long").alias("null_count"),
-                     F.col(f"d_{c}").cast("double").alias("distinct_estimate"),
-                     (F.col(f"min_{c}") if c in date_columns else none).alias("min_date"),
-                     (F.col(f"max_{c}") if c in date_columns else none).alias("max_date"))
-            for c in df.columns]
-    return one.select(F.explode(F.array(*rows)).alias("r")).select(
-        "r.column_name", "r.row_count", "r.null_count",
-        F.when(F.col("r.row_count") > 0, F.col("r.null_count") * 100.0 / F.col("r.row_count")).alias("null_pct"),
-        "r.distinct_estimate", "r.min_date", "r.max_date")
+    spark = df.sparkSession
+    stats = _stack_values(df).groupBy("column_name").agg(
+        F.count(F.lit(1)).cast("long").alias("row_count"),
+        F.count_if(F.col("value").isNull()).cast("long").alias("null_count"),
+        F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate"))
+    names = spark.createDataFrame([(c,) for c in df.columns], "column_name string")
+    out = names.join(stats, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("row_count"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.col("null_count"), F.lit(0)).alias("null_count"),
+        F.coalesce(F.col("distinct_estimate"), F.lit(0.0)).alias("distinct_estimate"))
+    if date_columns:
+        ranges = df.agg(*[x for c, e in date_columns.items()
+                          for x in (F.min(e).alias(f"min_{c}"), F.max(e).alias(f"max_{c}"))])
+        dates = ranges.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"min_{c}").alias("min_date"),
+                     F.col(f"max_{c}").alias("max_date")) for c in date_columns])).alias("d")).select("d.*")
+        out = out.join(F.broadcast(dates), "column_name", "left")
+    else:
+        out = out.withColumn("min_date", F.lit(None).cast("date")).withColumn("max_date", F.lit(None).cast("date"))
+    return out.select("column_name", "row_count", "null_count",
+                      F.when(F.col("row_count") > 0, F.col("null_count") * 100.0 / F.col("row_count")).alias("null_pct"),
+                      "distinct_estimate", "min_date", "max_date")
