@@ -44,7 +44,7 @@ def _cart_elements(checkouts: DataFrame, extra: list[str]) -> DataFrame:
     return checkouts.select(
         F.col("_id").alias("event_id"), *extra,
         F.posexplode(J.parse_array(F.col("cart_products"))).alias("line_position", "line"),
-    )
+    ).withColumn("line_position", F.col("line_position").cast("long"))
 
 
 def _line_fields(line: Column) -> list[Column]:
