@@ -1,0 +1,15 @@
+-- uses: fact_sales_order_detail, dim_customer, dim_product, dim_location, dim_store, dim_date
+-- Fact foreign keys against their parents: null, unknown (-1) and orphan keys.
+WITH k AS (
+  SELECT 'customer_key' AS child_column, 'dim_customer' AS parent, f.customer_key AS key,
+         f.customer_key IN (SELECT customer_key FROM dim_customer) AS hit FROM fact_sales_order_detail f
+  UNION ALL SELECT 'product_key', 'dim_product', product_key, product_key IN (SELECT product_key FROM dim_product) FROM fact_sales_order_detail
+  UNION ALL SELECT 'location_key', 'dim_location', location_key, location_key IN (SELECT location_key FROM dim_location) FROM fact_sales_order_detail
+  UNION ALL SELECT 'store_key', 'dim_store', store_key, store_key IN (SELECT store_key FROM dim_store) FROM fact_sales_order_detail
+  UNION ALL SELECT 'date_key', 'dim_date', date_key, date_key IN (SELECT date_key FROM dim_date) FROM fact_sales_order_detail
+)
+SELECT child_column, parent, count(*)::BIGINT AS fact_rows, count(*) FILTER (WHERE key IS NULL)::BIGINT AS null_keys,
+  count(*) FILTER (WHERE key = -1)::BIGINT AS unknown_keys,
+  count(*) FILTER (WHERE key IS NOT NULL AND key <> -1 AND NOT hit)::BIGINT AS orphans,
+  CASE WHEN count(*) FILTER (WHERE key IS NOT NULL AND key <> -1 AND NOT hit) = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM k GROUP BY ALL

@@ -1,0 +1,29 @@
+-- uses: stg_checkout_lines, stg_ip_location, stg_products, dim_customer, dim_product, dim_date, dim_location, dim_store, fact_sales_order_detail
+-- The 17 not-null and 7 unique tests of the warehouse.
+WITH t AS (
+  SELECT 'stg_checkout_lines' AS model, 'event_id' AS column_name, 'not_null' AS test, count(*) FILTER (WHERE event_id IS NULL) AS failures FROM stg_checkout_lines
+  UNION ALL SELECT 'stg_checkout_lines', 'order_id', 'not_null', count(*) FILTER (WHERE order_id IS NULL) FROM stg_checkout_lines
+  UNION ALL SELECT 'stg_checkout_lines', 'product_id', 'not_null', count(*) FILTER (WHERE product_id IS NULL) FROM stg_checkout_lines
+  UNION ALL SELECT 'stg_checkout_lines', 'order_qty', 'not_null', count(*) FILTER (WHERE order_qty IS NULL) FROM stg_checkout_lines
+  UNION ALL SELECT 'stg_ip_location', 'ip', 'not_null', count(*) FILTER (WHERE ip IS NULL) FROM stg_ip_location
+  UNION ALL SELECT 'stg_products', 'product_id', 'not_null', count(*) FILTER (WHERE product_id IS NULL) FROM stg_products
+  UNION ALL SELECT 'dim_customer', 'customer_key', 'not_null', count(*) FILTER (WHERE customer_key IS NULL) FROM dim_customer
+  UNION ALL SELECT 'dim_customer', 'device_id', 'not_null', count(*) FILTER (WHERE device_id IS NULL) FROM dim_customer
+  UNION ALL SELECT 'dim_product', 'product_key', 'not_null', count(*) FILTER (WHERE product_key IS NULL) FROM dim_product
+  UNION ALL SELECT 'dim_product', 'product_id', 'not_null', count(*) FILTER (WHERE product_id IS NULL) FROM dim_product
+  UNION ALL SELECT 'dim_date', 'date_key', 'not_null', count(*) FILTER (WHERE date_key IS NULL) FROM dim_date
+  UNION ALL SELECT 'dim_location', 'location_key', 'not_null', count(*) FILTER (WHERE location_key IS NULL) FROM dim_location
+  UNION ALL SELECT 'dim_store', 'store_key', 'not_null', count(*) FILTER (WHERE store_key IS NULL) FROM dim_store
+  UNION ALL SELECT 'fact_sales_order_detail', 'event_id', 'not_null', count(*) FILTER (WHERE event_id IS NULL) FROM fact_sales_order_detail
+  UNION ALL SELECT 'fact_sales_order_detail', 'order_id', 'not_null', count(*) FILTER (WHERE order_id IS NULL) FROM fact_sales_order_detail
+  UNION ALL SELECT 'fact_sales_order_detail', 'customer_key', 'not_null', count(*) FILTER (WHERE customer_key IS NULL) FROM fact_sales_order_detail
+  UNION ALL SELECT 'fact_sales_order_detail', 'product_key', 'not_null', count(*) FILTER (WHERE product_key IS NULL) FROM fact_sales_order_detail
+  UNION ALL SELECT 'stg_ip_location', 'ip', 'unique', (SELECT count(*) FROM (SELECT ip FROM stg_ip_location WHERE ip IS NOT NULL GROUP BY ip HAVING count(*) > 1))
+  UNION ALL SELECT 'stg_products', 'product_id', 'unique', (SELECT count(*) FROM (SELECT product_id FROM stg_products WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_customer', 'customer_key', 'unique', (SELECT count(*) FROM (SELECT customer_key FROM dim_customer GROUP BY customer_key HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_product', 'product_key', 'unique', (SELECT count(*) FROM (SELECT product_key FROM dim_product GROUP BY product_key HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_date', 'date_key', 'unique', (SELECT count(*) FROM (SELECT date_key FROM dim_date GROUP BY date_key HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_location', 'location_key', 'unique', (SELECT count(*) FROM (SELECT location_key FROM dim_location GROUP BY location_key HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_store', 'store_key', 'unique', (SELECT count(*) FROM (SELECT store_key FROM dim_store GROUP BY store_key HAVING count(*) > 1))
+)
+SELECT model, column_name, test, failures::BIGINT AS failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM t

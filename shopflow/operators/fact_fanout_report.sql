@@ -1,0 +1,19 @@
+-- uses: stg_checkout_lines, fact_sales_order_detail
+-- How far the fact's joins multiply staged lines and inflate sales.
+WITH s AS (
+  SELECT event_id, product_id, order_qty, currency, sales_amount, count(*) AS n FROM stg_checkout_lines GROUP BY ALL
+), f AS (
+  SELECT event_id, product_id, order_qty, currency, sales_amount, count(*) AS m FROM fact_sales_order_detail GROUP BY ALL
+), j AS (
+  SELECT s.n, coalesce(f.m, 0) AS m FROM s LEFT JOIN f
+    ON s.event_id IS NOT DISTINCT FROM f.event_id AND s.product_id IS NOT DISTINCT FROM f.product_id
+   AND s.order_qty IS NOT DISTINCT FROM f.order_qty AND s.currency IS NOT DISTINCT FROM f.currency
+   AND s.sales_amount IS NOT DISTINCT FROM f.sales_amount
+)
+SELECT (SELECT count(*) FROM stg_checkout_lines)::BIGINT AS staged_lines,
+  (SELECT count(*) FROM fact_sales_order_detail)::BIGINT AS fact_rows,
+  ((SELECT count(*) FROM fact_sales_order_detail) - (SELECT count(*) FROM stg_checkout_lines))::BIGINT AS extra_rows,
+  (SELECT coalesce(sum(n) FILTER (WHERE m > n), 0) FROM j)::BIGINT AS lines_multiplied,
+  (SELECT coalesce(max(m // n), 0) FROM j)::BIGINT AS max_copies,
+  (SELECT CAST(round(sum(CAST(sales_amount AS DECIMAL(28, 9))), 2) AS DOUBLE) FROM stg_checkout_lines) AS staged_sales,
+  (SELECT CAST(round(sum(CAST(sales_amount AS DECIMAL(28, 9))), 2) AS DOUBLE) FROM fact_sales_order_detail) AS fact_sales

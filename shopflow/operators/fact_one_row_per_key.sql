@@ -1,0 +1,44 @@
+-- uses: stg_checkout_lines, stg_ip_location, _customers_keyed, dim_product, dim_location, _stores_keyed, dim_date
+-- The sales fact with one customer, store, product and place per key.
+WITH variant AS (
+  SELECT device_id, ip, email_address FROM (
+    SELECT device_id, ip, email_address,
+      row_number() OVER (PARTITION BY device_id ORDER BY event_timestamp DESC, event_id DESC) AS rn
+    FROM stg_checkout_lines WHERE device_id IS NOT NULL) WHERE rn = 1
+), cust AS (
+  SELECT c.device_id, min(c.customer_key) AS customer_key
+  FROM _customers_keyed c JOIN variant v
+    ON c.device_id = v.device_id AND c.ip IS NOT DISTINCT FROM v.ip AND c.email_address IS NOT DISTINCT FROM v.email_address
+  GROUP BY c.device_id
+), url AS (
+  SELECT store_id, current_url FROM (
+    SELECT store_id, current_url,
+      row_number() OVER (PARTITION BY store_id ORDER BY event_timestamp DESC, event_id DESC) AS rn
+    FROM stg_checkout_lines WHERE store_id IS NOT NULL) WHERE rn = 1
+), store AS (
+  SELECT s.store_id, min(s.store_key) AS store_key
+  FROM _stores_keyed s JOIN url u ON s.store_id = u.store_id AND s.current_url IS NOT DISTINCT FROM u.current_url
+  GROUP BY s.store_id
+), product AS (
+  SELECT product_id, min(product_key) AS product_key FROM dim_product GROUP BY product_id
+), first_place AS (
+  SELECT ip, country_code, country_name, region_name, city_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY ip ORDER BY country_code NULLS FIRST, country_name NULLS FIRST,
+      region_name NULLS FIRST, city_name NULLS FIRST) AS rn
+    FROM stg_ip_location) WHERE rn = 1
+), place AS (
+  SELECT p.ip, l.location_key FROM first_place p LEFT JOIN dim_location l
+    ON p.country_code IS NOT DISTINCT FROM l.country_code AND p.country_name IS NOT DISTINCT FROM l.country_name
+   AND p.region_name IS NOT DISTINCT FROM l.region_name AND p.city_name IS NOT DISTINCT FROM l.city_name
+)
+SELECT o.event_id, o.order_id, c.customer_key,
+  coalesce(p.product_key, -1)::BIGINT AS product_key, coalesce(pl.location_key, -1)::BIGINT AS location_key,
+  coalesce(s.store_key, -1)::BIGINT AS store_key, coalesce(d.date_key, -1)::BIGINT AS date_key,
+  o.product_id, o.order_qty, o.sales_amount, o.currency, o.currency_name, o.alloy_name, o.alloy_id,
+  o.stone_name, o.stone_id, o.order_date, o.event_timestamp
+FROM stg_checkout_lines o
+LEFT JOIN cust c ON o.device_id = c.device_id
+LEFT JOIN product p ON o.product_id = p.product_id
+LEFT JOIN place pl ON o.ip = pl.ip
+LEFT JOIN store s ON o.store_id = s.store_id
+LEFT JOIN dim_date d ON o.order_date = d.full_date

@@ -1,0 +1,9 @@
+-- uses: fact_sales_order_detail, dim_location
+-- The geography mart split by currency.
+SELECT l.country_code, l.country_name, l.region_name, l.city_name, f.currency, f.currency_name,
+  count(DISTINCT f.order_id)::BIGINT AS total_orders, count(DISTINCT f.customer_key)::BIGINT AS unique_customers,
+  count(*)::BIGINT AS total_line_items, sum(f.order_qty)::BIGINT AS total_quantity,
+  CAST(round(sum(CAST(f.sales_amount AS DECIMAL(28, 9))), 2) AS DOUBLE) AS total_sales_amount
+FROM fact_sales_order_detail f JOIN dim_location l ON f.location_key = l.location_key
+WHERE l.country_name IS NOT NULL
+GROUP BY ALL
