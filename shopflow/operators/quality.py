@@ -131,15 +131,29 @@ def daily_event_counts(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"), F.countDistinct("device_id").alias("devices"))
 
 
-def approx_daily_visitors(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows, and HyperLogLog++ estimates of distinct devices and IPs, per UTC day
-    and store. The sketches merge map-side, so a hot store or crawler costs
-    nothing extra."""
+# DataSketches HLL with 2^14 buckets: about 0.8% relative error once in HLL mode;
+# small groups stay in the sparse coupon modes, which count exactly in practice
+# and take memory in proportion to the values seen rather than 16 KiB per group.
+SKETCH_LG_K = 14
+
+
+def distinct_estimate(col: Column, lg_k: int = SKETCH_LG_K) -> Column:
+    """Estimated number of distinct non-null values of ``col`` (as DOUBLE).
+
+    The sketch skips empty strings, which are real values here, so whether an
+    empty string occurs is counted exactly and added."""
+    empty = F.coalesce(F.max(F.when(col.cast("string") == F.lit(""), F.lit(1))), F.lit(0))
+    return (F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)) + empty).cast("double")
+
+
+def approx_daily_visitors(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Rows, and sketch estimates of distinct devices and IPs, per UTC day and
+    store. Sketches merge map-side, so a hot store or crawler costs nothing extra."""
     day = utc_date_of_epoch(F.col("time_stamp")).alias("event_date")
     return events.groupBy(day, "store_id").agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("device_id", rsd).cast("double").alias("devices"),
-        F.approx_count_distinct("ip", rsd).cast("double").alias("ips"))
+        distinct_estimate(F.col("device_id"), lg_k).alias("devices"),
+        distinct_estimate(F.col("ip"), lg_k).alias("ips"))
 
 
 def scan_events(events: DataFrame, types: list[str] | None = None,
@@ -191,8 +205,9 @@ def profile_table(df: DataFrame, table_name: str, date_columns: dict[str, Column
                       "min_date", "max_date")
 
 
-def approx_profile(df: DataFrame, date_columns: dict[str, Column] | None = None, rsd: float = 0.01) -> DataFrame:
-    """Per column: exact rows and nulls, and a HyperLogLog++ distinct estimate.
+def approx_profile(df: DataFrame, date_columns: dict[str, Column] | None = None,
+                   lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per column: exact rows and nulls, and a sketch estimate of distinct values.
 
     Cells are unpivoted to (column, value) and aggregated per column: each task
     keeps one sketch per column and only those sketches are shuffled, so the
@@ -202,7 +217,7 @@ def approx_profile(df: DataFrame, date_columns: dict[str, Column] | None = None,
     stats = _stack_values(df).groupBy("column_name").agg(
         F.count(F.lit(1)).cast("long").alias("row_count"),
         F.count_if(F.col("value").isNull()).cast("long").alias("null_count"),
-        F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate"))
+        distinct_estimate(F.col("value"), lg_k).alias("distinct_estimate"))
     names = spark.createDataFrame([(c,) for c in df.columns], "column_name string")
     out = names.join(stats, "column_name", "left").select(
         "column_name", F.coalesce(F.col("row_count"), F.lit(0)).alias("row_count"),
