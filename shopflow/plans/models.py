@@ -86,8 +86,8 @@ def standardize_products(spark, tables_dir):
 
 
 # star schema
-def _wh(spark, tables_dir) -> Warehouse:
-    return Warehouse.from_tables(spark, tables_dir)
+def _wh(spark, tables_dir, reuse_fact: bool = True) -> Warehouse:
+    return Warehouse.from_tables(spark, tables_dir, reuse_fact=reuse_fact)
 
 
 def dim_customer(spark, tables_dir):
@@ -125,27 +125,27 @@ def fact_one_row_per_key(spark, tables_dir):
 
 
 def mart_revenue_summary(spark, tables_dir):
-    return _wh(spark, tables_dir).mart_revenue_summary
+    return _wh(spark, tables_dir, reuse_fact=False).mart_revenue_summary
 
 
 def mart_geographic_distribution(spark, tables_dir):
-    return _wh(spark, tables_dir).mart_geographic_distribution
+    return _wh(spark, tables_dir, reuse_fact=False).mart_geographic_distribution
 
 
 def mart_geographic_by_currency(spark, tables_dir):
-    return _wh(spark, tables_dir).mart_geographic_by_currency
+    return _wh(spark, tables_dir, reuse_fact=False).mart_geographic_by_currency
 
 
 def mart_product_performance(spark, tables_dir):
-    return _wh(spark, tables_dir).mart_product_performance
+    return _wh(spark, tables_dir, reuse_fact=False).mart_product_performance
 
 
 def mart_product_performance_by_currency(spark, tables_dir):
-    return _wh(spark, tables_dir).mart_product_performance_by_currency
+    return _wh(spark, tables_dir, reuse_fact=False).mart_product_performance_by_currency
 
 
 def mart_time_trends(spark, tables_dir):
-    return _wh(spark, tables_dir).mart_time_trends
+    return _wh(spark, tables_dir, reuse_fact=False).mart_time_trends
 
 
 def daily_sales_by_currency(spark, tables_dir):

@@ -27,7 +27,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, events: DataFrame, ip_location: DataFrame, payloads: DataFrame,
                  brand: str = "shop", calendar_start: str = dimensions.CALENDAR_START,
-                 calendar_days: int = dimensions.CALENDAR_DAYS, materialize: bool = True):
+                 calendar_days: int = dimensions.CALENDAR_DAYS, materialize: bool = True,
+                 reuse_fact: bool = True):
         self.spark = spark
         self.events = events
         self.ip_location = ip_location
@@ -36,6 +37,7 @@ class Warehouse:
         self.calendar_start = calendar_start
         self.calendar_days = calendar_days
         self.materialize = materialize
+        self.reuse_fact = reuse_fact
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, **options) -> "Warehouse":
@@ -100,8 +102,12 @@ class Warehouse:
 
     @cached_property
     def fact(self) -> DataFrame:
-        """The fact, checkpointed once for the marts and reports that reuse it."""
-        return self._keep(self.fact_sales_order_detail)
+        """The fact as the marts and reports read it: checkpointed once when several
+        of them reuse it (``reuse_fact``), else the plain plan, so one mart runs as
+        a single pipeline."""
+        if self.reuse_fact:
+            return self._keep(self.fact_sales_order_detail)
+        return self.fact_sales_order_detail
 
     @cached_property
     def fact_one_row_per_key(self) -> DataFrame:
