@@ -19,3 +19,8 @@ def date_key(d: Column) -> Column:
 def utc_date_of_epoch(seconds: Column) -> Column:
     """UTC calendar date of epoch seconds, independent of the session time zone."""
     return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
+
+
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of a timestamp, independent of the session time zone."""
+    return utc_date_of_epoch(F.unix_seconds(ts))

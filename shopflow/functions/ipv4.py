@@ -16,8 +16,8 @@ def is_ipv4(ip: Column) -> Column:
 def ipv4_to_long(ip: Column) -> Column:
     """a*2^24 + b*2^16 + c*2^8 + d for a valid literal, else null."""
     parts = F.split(ip, r"\.")
-    value = (F.element_at(parts, 1).cast("long") * 16777216
-             + F.element_at(parts, 2).cast("long") * 65536
-             + F.element_at(parts, 3).cast("long") * 256
-             + F.element_at(parts, 4).cast("long"))
+    value = (F.try_element_at(parts, F.lit(1)).cast("long") * 16777216
+             + F.try_element_at(parts, F.lit(2)).cast("long") * 65536
+             + F.try_element_at(parts, F.lit(3)).cast("long") * 256
+             + F.try_element_at(parts, F.lit(4)).cast("long"))
     return F.when(is_ipv4(ip), value)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shopflow.functions.calendar import utc_date_of_epoch
+from shopflow.functions.calendar import utc_date, utc_date_of_epoch
 from shopflow.operators import checkout, dimensions, facts, quality, staging
 from shopflow.plans.warehouse import Warehouse, build_warehouse as _build
 from shopflow.session import new_work_dir
@@ -197,7 +197,7 @@ def profile_raw_tables(spark, tables_dir):
         quality.profile_table(events, "raw_events", {"time_stamp": utc_date_of_epoch(F.col("time_stamp"))}),
         quality.profile_table(tables.ip_location(spark, tables_dir), "ip_location"),
         quality.profile_table(tables.product_payloads(spark, tables_dir), "product_payloads",
-                              {"crawled_at": F.to_date(F.col("crawled_at"))}),
+                              {"crawled_at": utc_date(F.col("crawled_at"))}),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
