@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from hypothesis import given, settings, strategies as st
 
 from shopflow.operators import checkout
 from tests.helpers import events, rows
@@ -111,3 +112,28 @@ def test_rejected_reasons(spark):
     got = rows(checkout.rejected_checkout_events(ev), "event_id", "reason")
     assert got == [("a", "no_cart"), ("b", "bad_json"), ("c", "empty_cart"), ("d", "no_options"),
                    ("e", "no_product")]
+
+
+
+def _group(digits: str, sep: str) -> str:
+    head = len(digits) % 3 or 3
+    parts = [digits[:head]] + [digits[i:i + 3] for i in range(head, len(digits), 3)]
+    return sep.join(parts)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(0, 10**9), min_size=1, max_size=25))
+def test_price_formats_round_trip(spark, cents_list):
+    """A number written in each shop format reads back as itself."""
+    raws, want = [], []
+    for cents in cents_list:
+        whole, frac = str(cents // 100), f"{cents % 100:02d}"
+        for text in (f"{_group(whole, '.')},{frac}", f"{_group(whole, ',')}.{frac}",
+                     f"{_group(whole, chr(39))}.{frac}", f"{whole},{frac}"):
+            raws.append(text)
+            want.append((text, cents / 100))
+    line = [{"product_id": i, "amount": 1, "price": p, "currency": "€"} for i, p in enumerate(raws)]
+    ev = events(spark, [checkout_event("e1", line)])
+    got = {r.price_raw: r.sales_amount for r in checkout.normalize_prices(ev).collect()}
+    for text, value in want:
+        assert got[text] == pytest.approx(value, abs=1e-9), text
