@@ -105,7 +105,7 @@ def store_country_from_url(events: DataFrame, brand: str = "shop") -> DataFrame:
 def dim_date(spark: SparkSession, start: str = CALENDAR_START, days: int = CALENDAR_DAYS) -> DataFrame:
     """The calendar: one row per day from ``start`` for ``days`` days. Weeks start on
     Sunday (0-53) and day_of_week is 1 for Sunday."""
-    dt.date.fromisoformat(start)
+    dt.date.fromisoformat(start)  # fail early on a malformed start date
     d = F.col("full_date")
     return (spark.range(days)
             .select(F.date_add(F.lit(start).cast("date"), F.col("id").cast("int")).alias("full_date"))
