@@ -8,6 +8,8 @@ first time they are used, instead of re-parsing every cart per consumer.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -19,6 +21,8 @@ from shopflow.sources import tables
 STAGING = ["stg_checkout_lines", "stg_ip_location", "stg_products"]
 CORE = ["dim_customer", "dim_product", "dim_location", "dim_store", "dim_date", "fact_sales_order_detail"]
 MARTS = ["mart_revenue_summary", "mart_geographic_distribution", "mart_product_performance", "mart_time_trends"]
+log = logging.getLogger(__name__)
+
 LAYERS = {**{m: "staging" for m in STAGING}, **{m: "core" for m in CORE}, **{m: "mart" for m in MARTS}}
 
 
@@ -190,7 +194,8 @@ def build_warehouse(wh: Warehouse, output_dir: str) -> DataFrame:
     """Build every model in dependency order. Staging models are registered as
     temporary views (``stg_*``); dimensions, the fact and marts are written as
     Parquet tables under ``<output_dir>/<layer>/<model>``, replaced in full.
-    Returns (model, layer, row_count), counted from what was stored."""
+    Returns (model, layer, row_count), counted from what was stored, and appends
+    the same report with its build time to ``<output_dir>/_build_report``."""
     spark = wh.spark
     counts = []
     for name in STAGING:
@@ -201,4 +206,9 @@ def build_warehouse(wh: Warehouse, output_dir: str) -> DataFrame:
         path = f"{output_dir.rstrip('/')}/{LAYERS[name]}/{name}"
         write_model(wh.model(name), path)
         counts.append((name, LAYERS[name], spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "model string, layer string, row_count bigint")
+    report = spark.createDataFrame(counts, "model string, layer string, row_count bigint")
+    built_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    report.withColumn("built_at", F.lit(built_at)).write.mode("append").parquet(
+        f"{output_dir.rstrip('/')}/_build_report")
+    log.info("warehouse built: %s", ", ".join(f"{m}={n}" for m, _, n in counts))
+    return report
