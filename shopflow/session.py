@@ -7,6 +7,7 @@ executor, so nothing here ever falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -42,7 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from the SparkContext or the ``spark.checkpoint.dir`` setting; when only
     the setting is present it is also registered with the context so that
-    ``DataFrame.checkpoint()`` works.
+    ``DataFrame.checkpoint()`` works. When neither is set, a local-mode session gets
+    a fresh scratch folder; any other master is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -55,9 +57,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        # A local session runs on one machine, so a fresh scratch folder is shared
+        # by all of its executors; a cluster must name its own folder.
+        configured = tempfile.mkdtemp(prefix="shopflow-checkpoints-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
