@@ -27,7 +27,8 @@ WITH ev AS (
     min(CAST(make_timestamp(time_stamp * 1000000) AS DATE)) AS min_date,
     max(CAST(make_timestamp(time_stamp * 1000000) AS DATE)) AS max_date FROM raw_events
   UNION ALL
-  SELECT 'product_payloads', 'crawled_at', min(CAST(crawled_at AS DATE)), max(CAST(crawled_at AS DATE)) FROM product_payloads
+  SELECT 'product_payloads', 'crawled_at', min(CAST(timezone('UTC', crawled_at) AS DATE)),
+    max(CAST(timezone('UTC', crawled_at) AS DATE)) FROM product_payloads
 )
 SELECT s.table_name, s.column_name, s.row_count, s.distinct_count, s.null_count,
   CASE WHEN s.row_count > 0 THEN s.null_count * 100.0 / s.row_count END AS null_pct, d.min_date, d.max_date
