@@ -49,3 +49,12 @@ def test_geolocation_outputs_cover_the_candidates(spark, data_root, scratch_dir)
     candidates = {r.ip for r in enrichment.distinct_ips(spark, d).collect()}
     assert located | rejected == candidates and not located & rejected
     assert run["csv"].rows_produced == run["csv"].rows_read_back == len(located)
+
+
+def test_event_export_reads_back_as_the_table(spark, data_root, scratch_dir):
+    d = os.path.join(data_root, "odd")
+    report = landing.export_events_jsonl(spark, d, scratch_dir, stamp="x").first()
+    source = tables.raw_events(spark, d)
+    assert (report.written_rows, report.failed_rows) == (source.count(), 0)
+    back = spark.read.schema(RAW_EVENTS).json(os.path.join(scratch_dir, "raw_events", "events_x"))
+    assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
