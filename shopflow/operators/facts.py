@@ -77,13 +77,16 @@ def _latest(lines: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
 
 def fact_one_row_per_key(lines: DataFrame, stg_ip: DataFrame, customers_keyed: DataFrame,
                          dim_product: DataFrame, dim_location: DataFrame, stores_keyed: DataFrame,
-                         dim_date: DataFrame) -> DataFrame:
+                         dim_date: DataFrame, place_match: str = "exact") -> DataFrame:
     """The fact with one row per staged line.
 
     Device: the (ip, e-mail) of its latest line, then the smallest customer key with
     that device and variant. Store: the URL of its latest line. Product: the
     smallest key of the id. Place: the IP's first staged place in code point order,
-    nulls first, and that place's location key.
+    nulls first, and that place's location key: the dimension row equal on all four
+    place columns (``place_match="exact"``), or, as the fan-out fact matches, the
+    smallest key equal on code, region and city with nulls never matching
+    (``place_match="fact"``).
     """
     variant = _latest(lines, "device_id", ["ip", "email_address"])
     cust = (customers_keyed.alias("c").join(
@@ -108,9 +111,15 @@ def fact_one_row_per_key(lines: DataFrame, stg_ip: DataFrame, customers_keyed: D
                    .agg(F.min(F.struct(*[F.col(c) for c in PLACE])).alias("_p"))
                    .select("ip", *[F.col(f"_p.{c}").alias(c) for c in PLACE]))
     loc = dim_location.alias("l")
-    place_key = (first_place.alias("p").join(
-        loc, [F.col(f"p.{c}").eqNullSafe(F.col(f"l.{c}")) for c in PLACE], "left")
-        .select(F.col("p.ip").alias("ip"), F.col("l.location_key").alias("location_key")))
+    if place_match == "exact":
+        cond = [F.col(f"p.{c}").eqNullSafe(F.col(f"l.{c}")) for c in PLACE]
+    elif place_match == "fact":
+        cond = [F.col(f"p.{c}") == F.col(f"l.{c}") for c in ("country_code", "region_name", "city_name")]
+    else:
+        raise ValueError(f"place_match must be 'exact' or 'fact', not {place_match!r}")
+    place_key = (first_place.alias("p").join(loc, cond, "left")
+                 .groupBy(F.col("p.ip").alias("ip"))
+                 .agg(F.min("l.location_key").alias("location_key")))
 
     joined = (lines
               .join(cust, "device_id", "left")
