@@ -120,8 +120,11 @@ def fact_sales_order_detail(spark, tables_dir):
     return _wh(spark, tables_dir).fact_sales_order_detail
 
 
-def fact_one_row_per_key(spark, tables_dir):
-    return _wh(spark, tables_dir).fact_one_row_per_key
+def fact_one_row_per_key(spark, tables_dir, place_match: str = "exact"):
+    wh = _wh(spark, tables_dir)
+    return facts.fact_one_row_per_key(wh.stg_checkout_lines, wh.stg_ip_location, wh.customers_keyed,
+                                      wh.dim_product, wh.dim_location, wh.stores_keyed, wh.dim_date,
+                                      place_match=place_match)
 
 
 def mart_revenue_summary(spark, tables_dir):
