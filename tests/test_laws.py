@@ -73,3 +73,19 @@ def test_coverage_matches_distinct_ips(spark, d):
     cov = enrichment.geolocation_coverage(spark, d).first()
     assert cov.total_ips == enrichment.distinct_ips(spark, d).count()
     assert cov.located_ips + cov.error_ips == cov.total_ips
+
+
+def test_dimension_keys_do_not_depend_on_partitioning(spark, d):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            wh = Warehouse.from_tables(spark, d)
+            results.append([sorted(map(tuple, getattr(wh, m).collect()), key=repr)
+                            for m in ("dim_customer", "dim_store", "dim_location", "dim_product")])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert results[0] == results[1]
+    for rows in results[0]:
+        assert sorted(r[0] for r in rows) == list(range(1, len(rows) + 1))
