@@ -26,7 +26,7 @@ from shopflow.llm.frames import free_name
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-MEMO_ENTRIES = 800_000  # encodings of single words that a Python worker remembers
+MEMO_ENTRIES = 250_000  # encodings of single words that a Python worker remembers
 MEMO_CHARS = 64
 
 
