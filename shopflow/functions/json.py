@@ -12,8 +12,23 @@ from pyspark.sql import Column, functions as F
 
 
 def parse(col: Column) -> Column:
-    """Parse JSON text into a VARIANT; malformed text gives null."""
-    return F.try_parse_json(col)
+    """Parse JSON text into a VARIANT; malformed text gives null.
+
+    The parser ignores what follows a complete value, so the text is parsed as the only
+    element of an array: anything after the value then makes it malformed.
+    """
+    only = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
+    return F.when(F.try_variant_get(only, "$[1]", "variant").isNull(), F.try_variant_get(only, "$[0]", "variant"))
+
+
+# A number outside strings, after whatever stands between it and the last one.
+_BARE_NUMBER = (r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9\-])*+)'
+                r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+\-]?[0-9]++)?+)(?![0-9.eE+\-])")
+
+
+def parse_literal(col: Column) -> Column:
+    """:func:`parse` with numbers kept as written: ``1.50`` stays ``1.50``, as text."""
+    return parse(F.regexp_replace(col, _BARE_NUMBER, '$1"$2"'))
 
 
 def as_array(variant: Column) -> Column:
@@ -22,8 +37,8 @@ def as_array(variant: Column) -> Column:
 
 
 def parse_array(col: Column) -> Column:
-    """Parse JSON text that must be an array; anything else gives null."""
-    return as_array(parse(col))
+    """Parse JSON text that must be an array, numbers as written; anything else gives null."""
+    return as_array(parse_literal(col))
 
 
 def key(variant: Column, name: str) -> Column:

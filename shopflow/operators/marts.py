@@ -9,15 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-MONEY = "decimal(28,9)"
+MONEY = "decimal(38,9)"
 
 
 def money_sum(col: str) -> Column:
-    return F.round(F.sum(F.col(col).cast(MONEY)), 2).cast("double")
+    return _exactly(col, F.try_sum, F.sum)
 
 
 def money_avg(col: str) -> Column:
-    return F.round(F.avg(F.col(col).cast(MONEY)), 2).cast("double")
+    return _exactly(col, F.try_avg, F.avg)
+
+
+def _exactly(col: str, exact, rough) -> Column:
+    """The exact aggregate, or that of the DOUBLE values if an amount has over 29 whole digits."""
+    amount = F.col(col).try_cast(MONEY)
+    fits = F.count(amount) == F.count(col)
+    return F.coalesce(F.when(fits, F.round(exact(amount), 2).cast("double")), F.round(rough(col), 2))
 
 
 def _orders() -> Column:

@@ -36,7 +36,7 @@ def stg_ip_location(ip_location: DataFrame) -> DataFrame:
 def stg_products(payloads: DataFrame) -> DataFrame:
     """Twelve scalar fields of each payload with a product id (one JSON parse per row).
     Prices are read as decimal numbers; gold weight stays text."""
-    doc = J.parse(F.col("react_data"))
+    doc = J.parse_literal(F.col("react_data"))
     cols = [F.col("product_id")]
     for key, name in PRODUCT_FIELDS:
         text = J.member_text(doc, key)

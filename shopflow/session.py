@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Shop pages and exports repeat a key now and then; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Fetched pages can be hundreds of KiB each; cap Arrow batches for the HTML
     # name reader by bytes as well as rows so a batch stays well inside memory.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
