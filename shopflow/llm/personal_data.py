@@ -6,8 +6,8 @@ discloses it as far as knowing the word settles which entity is meant: the entit
 information content less its pointwise mutual information with the word, which is
 ``-log2 p(entity | word)``, is what stays unknown. Both are estimated from the whole corpus.
 Words that leave at most ``HINT_BITS`` unknown are generalised, and those that leave at most
-``REVEAL_BITS`` are removed, in the documents that hold the entity: there they would give it
-away after it is blanked out. Other documents are left alone.
+``REVEAL_BITS`` are removed, in the documents where they stand near the entity: there they
+would give it away after it is blanked out. Other documents are left alone.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from shopflow.session import checkpoint_root
 HINT_BITS, REVEAL_BITS = 1.0, 0.4
 MIN_CONTEXTS = 3  # different surroundings in which a word must stand by an entity
 REACH = 60  # characters to either side of an entity that count as its surroundings
-BROADCAST_WORDS = 500_000
+BROADCAST_ROWS = 200_000
 
 EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}+"
@@ -39,7 +39,7 @@ def find_personal_data(docs: DataFrame, min_contexts: int = MIN_CONTEXTS, hint_b
     ``base`` has the kinds email, ip, card and phone; ``spans`` has them too, and the words
     that disclose an entity, as hint or reveal. Both are in order of kind, then start. A null
     text has no spans. ``version`` is a hash of the text; rows that repeat id and text are
-    one document. Documents with a null id get the base spans alone.
+    one document.
     """
     checkpoint_root(docs.sparkSession)
     texts = identified(docs, id_col, text_col)
@@ -122,18 +122,19 @@ def _disclosing_words(texts: DataFrame, entities: DataFrame, min_contexts: int,
     if not count:
         return None
     # A small word list is sent to all tasks; a large one is joined by a shuffle.
-    words = F.broadcast(words) if count <= BROADCAST_WORDS else words
-    present = (texts.select("id", "version", F.explode(F.split(F.lower("text"), NO_LETTERS)).alias("word"))
-               .join(words, "word").distinct().checkpoint())
+    words = F.broadcast(words) if count <= BROADCAST_ROWS else words
+    documents = (texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), NO_LETTERS))).alias("word"))
+                 .join(words, "word").groupBy("word").agg(F.count("*").alias("documents")))
     unknown = -F.log2(F.least(F.col("together") / F.col("documents"), F.lit(1.0)))
-    disclosing = (pairs.join(present.groupBy("word").agg(F.count("*").alias("documents")), "word")
-                  .select("entity", "word", unknown.alias("unknown")).where(F.col("unknown") <= hint_bits))
-    held = near.select("id", "version", "entity").distinct()
+    disclosing = (pairs.join(documents, "word").select("entity", "word", unknown.alias("unknown"))
+                  .where(F.col("unknown") <= hint_bits))
     chosen = lambda condition: F.sort_array(F.collect_list(F.when(condition, F.col("word"))))
-    return (present.join(disclosing, "word").join(held, ["id", "version", "entity"], "left_semi")
-            .groupBy("id", "version", "word").agg(F.min("unknown").alias("unknown"))
-            .groupBy("id", "version").agg(chosen(F.col("unknown") > reveal_bits).alias("hint"),
-                                          chosen(F.col("unknown") <= reveal_bits).alias("reveal")))
+    lists = (near.join(disclosing, ["entity", "word"])
+             .groupBy("id", "version", "word").agg(F.min("unknown").alias("unknown"))
+             .groupBy("id", "version").agg(chosen(F.col("unknown") > reveal_bits).alias("hint"),
+                                           chosen(F.col("unknown") <= reveal_bits).alias("reveal")).checkpoint())
+    # Few documents have such words, as a rule: then the texts need not be shuffled to meet them.
+    return F.broadcast(lists) if lists.count() <= BROADCAST_ROWS else lists
 
 
 def _any_of(words: Column) -> Column:
