@@ -116,7 +116,12 @@ def _disclosing_words(texts: DataFrame, entities: DataFrame, min_contexts: int,
             .select("id", "version", "entity", "context", F.explode("words").alias("word")))
     pairs = (near.groupBy("entity", "word")
              .agg(F.countDistinct("context").alias("contexts"), F.countDistinct(F.struct("id", "version")).alias("together"))
-             .where(F.col("contexts") >= min_contexts).checkpoint())
+             .where(F.col("contexts") >= min_contexts))
+    # A word near other entities in too many documents cannot disclose this one, however
+    # often it stands elsewhere: common words need not be counted over the corpus.
+    around = near.groupBy("word").agg(F.countDistinct(F.struct("id", "version")).alias("around"))
+    pairs = (pairs.join(around, "word").where(-F.log2(F.col("together") / F.col("around")) <= hint_bits)
+             .drop("around").checkpoint())
     words = pairs.select("word").distinct()
     count = words.count()
     if not count:
