@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopflow.functions.calendar import utc_date, utc_date_of_epoch
-from shopflow.operators import checkout, dimensions, facts, quality, staging
+from shopflow.operators import behaviour, checkout, dimensions, facts, quality, staging
 from shopflow.plans.warehouse import Warehouse, build_warehouse as _build
 from shopflow.session import new_work_dir
 from shopflow.sources import tables
@@ -161,6 +161,35 @@ def build_warehouse(spark, tables_dir, output_dir: str | None = None):
     return _build(_wh(spark, tables_dir), output_dir or new_work_dir(spark, "warehouse"))
 
 
+# visits, carts and customers
+def store_conversion_daily(spark, tables_dir):
+    return behaviour.store_conversion_daily(_events(spark, tables_dir))
+
+
+def product_event_funnel(spark, tables_dir):
+    return behaviour.product_event_funnel(_events(spark, tables_dir), stg_checkout_lines(spark, tables_dir))
+
+
+def sessionize_events(spark, tables_dir, gap: int = behaviour.SESSION_GAP):
+    return behaviour.sessionize_events(_events(spark, tables_dir), gap)
+
+
+def abandoned_carts(spark, tables_dir):
+    return behaviour.abandoned_carts(_events(spark, tables_dir), stg_checkout_lines_keep_optionless(spark, tables_dir))
+
+
+def attribute_orders_to_campaigns(spark, tables_dir):
+    return behaviour.attribute_orders_to_campaigns(_events(spark, tables_dir))
+
+
+def products_bought_together(spark, tables_dir):
+    return behaviour.products_bought_together(stg_checkout_lines_keep_optionless(spark, tables_dir))
+
+
+def link_customer_devices(spark, tables_dir):
+    return behaviour.link_customer_devices(_events(spark, tables_dir))
+
+
 # checks and reports
 def data_tests(spark, tables_dir):
     return _wh(spark, tables_dir).data_tests
