@@ -94,7 +94,11 @@ def pending_products(catalog: DataFrame, done: DataFrame) -> DataFrame:
 
 
 class _NameParser(HTMLParser):
-    """Collects the text nodes of the first h1 and of the title."""
+    """Collects the text nodes of the first h1 and of the title.
+
+    A text node ends where a tag or comment stands, not at a lone "<"; inside a title or
+    textarea, tags are text too.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -106,8 +110,33 @@ class _NameParser(HTMLParser):
         self.title_seen = False
         self.title_done = False
         self.title_parts: list[str] = []
+        self.text: list[str] = []
+        self.plain: str | None = None
+
+    def end_text(self):
+        node, self.text = "".join(self.text).strip(), []
+        if self.h1_depth > 0 and not self.h1_done:
+            self.h1_parts.append(node)
+        if self.in_title:
+            self.title_parts.append(node)
+
+    def close(self):
+        super().close()
+        self.end_text()
+
+    def handle_comment(self, data):
+        if self.plain:
+            self.text.append(f"<!--{data}-->")
+        else:
+            self.end_text()
 
     def handle_starttag(self, tag, attrs):
+        if self.plain:
+            self.text.append(self.get_starttag_text())
+            return
+        self.end_text()
+        if tag in ("title", "textarea"):
+            self.plain = tag
         if tag == "h1" and not self.h1_done:
             self.h1_seen = True
             self.h1_depth += 1
@@ -116,6 +145,11 @@ class _NameParser(HTMLParser):
             self.in_title = True
 
     def handle_endtag(self, tag):
+        if self.plain and tag != self.plain:
+            self.text.append(f"</{tag}>")
+            return
+        self.plain = None
+        self.end_text()
         if tag == "h1" and self.h1_depth > 0:
             self.h1_depth -= 1
             if self.h1_depth == 0:
@@ -125,10 +159,7 @@ class _NameParser(HTMLParser):
             self.title_done = True
 
     def handle_data(self, data):
-        if self.h1_depth > 0 and not self.h1_done:
-            self.h1_parts.append(data.strip())
-        if self.in_title:
-            self.title_parts.append(data.strip())
+        self.text.append(data)
 
 
 def name_from_html(page: str | None) -> str | None:

@@ -9,7 +9,7 @@ every staged line appears once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from shopflow.operators.dimensions import PLACE
 
@@ -131,30 +131,32 @@ def fact_one_row_per_key(lines: DataFrame, stg_ip: DataFrame, customers_keyed: D
     return _finish(joined)
 
 
-def fact_fanout_report(lines: DataFrame, fact: DataFrame) -> DataFrame:
+def fact_fanout_report(lines: DataFrame, stg_ip: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
+                       dim_location: DataFrame, dim_store: DataFrame) -> DataFrame:
     """How far the fact's joins multiply staged lines and inflate sales (one row).
 
-    Lines and fact rows are both counted per grain (event, product, quantity,
-    currency, amount); every row of a grain has the same amount, so both sales
-    totals follow from the per-grain counts in a single aggregation.
+    A line's copies in the fact are the product of its matches in each dimension, so they
+    are counted without building the multiplied rows. The calendar matches once at most.
     """
-    from shopflow.operators.marts import MONEY
-
-    grain = ["event_id", "product_id", "order_qty", "currency", "sales_amount"]
-    staged_g = lines.groupBy(*grain).agg(F.count(F.lit(1)).alias("_staged"))
-    fact_g = fact.groupBy(*grain).agg(F.count(F.lit(1)).alias("_fact"))
-    cond = [F.col(f"s.{c}").eqNullSafe(F.col(f"f.{c}")) for c in grain]
-    per = (staged_g.alias("s").join(fact_g.alias("f"), cond, "full")
-           .select(F.coalesce(F.col("s._staged"), F.lit(0)).alias("n"),
-                   F.coalesce(F.col("f._fact"), F.lit(0)).alias("m"),
-                   F.coalesce(F.col("s.sales_amount"), F.col("f.sales_amount")).cast(MONEY).alias("amount")))
-    copies = F.when(F.col("n") > 0, F.col("m") / F.col("n"))
-    return per.agg(
-        F.sum("n").cast("long").alias("staged_lines"),
-        F.sum("m").cast("long").alias("fact_rows"),
-        (F.sum("m") - F.sum("n")).cast("long").alias("extra_rows"),
-        F.coalesce(F.sum(F.when(copies > 1, F.col("n"))), F.lit(0)).cast("long").alias("lines_multiplied"),
-        F.coalesce(F.max(copies), F.lit(0)).cast("long").alias("max_copies"),
-        F.round(F.sum(F.col("amount") * F.col("n")), 2).cast("double").alias("staged_sales"),
-        F.round(F.sum(F.col("amount") * F.col("m")), 2).cast("double").alias("fact_sales"),
-    )
+    parents = {"device_id": dim_customer, "product_id": dim_product, "store_id": dim_store,
+               "ip": ip_location_keys(stg_ip, dim_location)}
+    copies = F.lit(1).cast("long")
+    for key, parent in parents.items():
+        matches = parent.groupBy(key).agg(F.count("*").alias(f"{key}_matches"))
+        lines = lines.join(matches, key, "left")
+        copies = copies * F.coalesce(f"{key}_matches", F.lit(1))
+    lines = lines.select("sales_amount", copies.alias("copies"))
+
+    def sales(times: Column) -> Column:
+        # Exact, unless an amount has over 19 whole digits.
+        amount = F.col("sales_amount").try_cast("decimal(28,9)") * times.cast("decimal(9,0)")
+        fits = F.count(amount) == F.count("sales_amount")
+        return F.coalesce(F.when(fits, F.round(F.try_sum(amount), 2).cast("double")),
+                          F.round(F.sum(F.col("sales_amount") * times), 2))
+
+    rows = F.coalesce(F.sum("copies"), F.lit(0))
+    return lines.agg(
+        F.count("*").alias("staged_lines"), rows.alias("fact_rows"), (rows - F.count("*")).alias("extra_rows"),
+        F.count_if(F.col("copies") > 1).alias("lines_multiplied"),
+        F.coalesce(F.max("copies"), F.lit(0)).alias("max_copies"),
+        sales(F.lit(1)).alias("staged_sales"), sales(F.col("copies")).alias("fact_sales"))

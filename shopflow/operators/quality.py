@@ -74,12 +74,14 @@ def check_relationships(fact: DataFrame, parents: dict[str, tuple[str, DataFrame
     parts = []
     for column, (parent_name, parent) in parents.items():
         hits = parent.select(F.col(column).alias("_k")).distinct().withColumn("_hit", F.lit(True))
-        joined = fact.select(F.col(column).alias("_k")).join(hits, "_k", "left")
-        parts.append(joined.agg(
-            F.count(F.lit(1)).alias("fact_rows"),
-            F.count_if(F.col("_k").isNull()).alias("null_keys"),
-            F.count_if(F.col("_k") == -1).alias("unknown_keys"),
-            F.count_if(F.col("_k").isNotNull() & (F.col("_k") != -1) & F.col("_hit").isNull()).alias("orphans"),
+        # Rows are counted per key first, so that the join meets each key once.
+        keys = fact.groupBy(F.col(column).alias("_k")).agg(F.count("*").alias("_n")).join(hits, "_k", "left")
+        total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0))
+        parts.append(keys.agg(
+            total(F.lit(True)).alias("fact_rows"),
+            total(F.col("_k").isNull()).alias("null_keys"),
+            total(F.col("_k") == -1).alias("unknown_keys"),
+            total(F.col("_k").isNotNull() & (F.col("_k") != -1) & F.col("_hit").isNull()).alias("orphans"),
         ).select(F.lit(column).alias("child_column"), F.lit(parent_name).alias("parent"),
                  *[F.col(c).cast("long").alias(c) for c in ("fact_rows", "null_keys", "unknown_keys", "orphans")]))
     report = reduce(DataFrame.unionByName, parts)
@@ -177,10 +179,12 @@ def profile_table(df: DataFrame, table_name: str, date_columns: dict[str, Column
     the date range of ``date_columns`` (column -> expression giving its UTC date).
 
     Cells are unpivoted to (column, value) and counted per pair first; that
-    aggregation combines map-side, so repeated values shrink before the shuffle."""
+    aggregation combines map-side, so repeated values shrink before the shuffle.
+    Long values go by their SHA-256, so carts and payloads are not shuffled whole."""
     date_columns = date_columns or {}
     spark = df.sparkSession
-    per_value = _stack_values(df).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    value = F.when(F.length("value") > 64, F.sha2("value", 256)).otherwise(F.col("value"))
+    per_value = _stack_values(df).groupBy("column_name", value.alias("value")).agg(F.count(F.lit(1)).alias("n"))
     stats = per_value.groupBy("column_name").agg(
         F.count("value").cast("long").alias("distinct_count"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),

@@ -171,7 +171,8 @@ class Warehouse:
 
     @cached_property
     def fact_fanout_report(self) -> DataFrame:
-        return facts.fact_fanout_report(self.stg_checkout_lines, self.fact)
+        return facts.fact_fanout_report(self.stg_checkout_lines, self.stg_ip_location, self.dim_customer,
+                                        self.dim_product, self.dim_location, self.dim_store)
 
     @cached_property
     def dimension_key_variants(self) -> DataFrame:

@@ -80,3 +80,11 @@ def test_pending_and_coverage(spark):
     assert rows(catalog.pending_products(cat, done), "product_id") == [("1",), ("3",)]
     cov = catalog.name_coverage(catalog.name_products_from_urls(cat)).first()
     assert (cov.total, cov.named, cov.unnamed, cov.named_pct, cov.unnamed_pct) == (3, 1, 2, 33.3, 66.7)
+
+
+def test_text_nodes_as_a_browser_reads_them():
+    read = catalog.name_from_html
+    assert read("<h1>Ring < 5 mm</h1>") == "Ring < 5 mm"
+    assert read("<h1> Gold <b> ring </b>&amp; case</h1>") == "Goldring& case"
+    assert read("<title>A <b>bold</b> ring | Shop</title>") == "A <b>bold</b> ring"
+    assert read("<textarea><h1>no</h1></textarea><h1>yes</h1>") == "yes"

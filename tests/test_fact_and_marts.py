@@ -98,3 +98,11 @@ def test_marts_aggregate_the_fact(wh):
         products, r, "product_key", ("product_id", "product_name", "category_name", "product_type", "gender",
                                      "collection_name", "base_price", "min_price", "max_price"))
         | of(days, r, "date_key", ("year", "month", "month_name")) | {"metal_type": r["alloy_name"], "stone_type": r["stone_name"]})
+
+
+def test_fanout_report_counts_the_fact_without_building_it(wh):
+    lines, fact = rows(wh.stg_checkout_lines), rows(wh.fact_sales_order_detail)
+    got = wh.fact_fanout_report.first()
+    assert (got.staged_lines, got.fact_rows, got.extra_rows) == (len(lines), len(fact), len(fact) - len(lines))
+    assert (got.staged_sales, got.fact_sales) == (measures([r | {"customer_key": None} for r in lines])["total_sales_amount"],
+                                                  measures(fact)["total_sales_amount"])
