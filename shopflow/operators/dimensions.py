@@ -39,12 +39,16 @@ def mask_pii(lines: DataFrame) -> DataFrame:
                         *mask_columns(F.col("ip"), F.col("email_address")))
 
 
-def customers_keyed(lines: DataFrame, stg_ip: DataFrame) -> DataFrame:
-    """Customer rows keyed, still holding the raw ip and email_address."""
+def customer_rows(lines: DataFrame, stg_ip: DataFrame) -> DataFrame:
+    """Customer rows without keys: each distinct device, IP and e-mail at each staged place of the IP."""
     variants = (lines.where(F.col("device_id").isNotNull())
                 .select("device_id", "ip", "email_address").distinct())
-    located = variants.join(stg_ip.select("ip", *PLACE), "ip", "left")
-    return dense_key(located, ["device_id", "ip", "email_address"] + PLACE, "customer_key")
+    return variants.join(stg_ip.select("ip", *PLACE), "ip", "left")
+
+
+def customers_keyed(lines: DataFrame, stg_ip: DataFrame) -> DataFrame:
+    """Customer rows keyed, still holding the raw ip and email_address."""
+    return dense_key(customer_rows(lines, stg_ip), ["device_id", "ip", "email_address"] + PLACE, "customer_key")
 
 
 def dim_customer(lines: DataFrame, stg_ip: DataFrame) -> DataFrame:
@@ -61,10 +65,14 @@ def dim_product(stg_products: DataFrame) -> DataFrame:
         .select("product_key", *PRODUCT_COLUMNS)
 
 
+def location_rows(stg_ip: DataFrame) -> DataFrame:
+    """Distinct places with a country code, without keys."""
+    return stg_ip.where(F.col("country_code").isNotNull()).select(*PLACE).distinct()
+
+
 def dim_location(stg_ip: DataFrame) -> DataFrame:
     """Distinct places with a country code, keyed by code, region, city, name."""
-    places = stg_ip.where(F.col("country_code").isNotNull()).select(*PLACE).distinct()
-    return dense_key(places, ["country_code", "region_name", "city_name", "country_name"],
+    return dense_key(location_rows(stg_ip), ["country_code", "region_name", "city_name", "country_name"],
                      "location_key").select("location_key", *PLACE)
 
 
@@ -79,13 +87,17 @@ def store_country(domain: F.Column) -> F.Column:
     return F.coalesce(lookup(STORE_COUNTRIES, domain), domain)
 
 
-def stores_keyed(lines: DataFrame, brand: str = "shop") -> DataFrame:
-    """Store rows keyed, still holding the checkout URL."""
+def store_rows(lines: DataFrame, brand: str = "shop") -> DataFrame:
+    """Each distinct store and checkout URL with its domain and country, without keys."""
     pairs = lines.where(F.col("store_id").isNotNull()).select("store_id", "current_url").distinct()
-    keyed = dense_key(pairs, ["store_id", "current_url"], "store_key")
     domain = store_domain(F.col("current_url"), brand)
-    return keyed.select("store_key", "store_id", "current_url", domain.alias("store_domain"),
-                        store_country(domain).alias("store_country"))
+    return pairs.select("*", domain.alias("store_domain"), store_country(domain).alias("store_country"))
+
+
+def stores_keyed(lines: DataFrame, brand: str = "shop") -> DataFrame:
+    """Store rows keyed, still holding the checkout URL."""
+    return dense_key(store_rows(lines, brand), ["store_id", "current_url"], "store_key").select(
+        "store_key", "store_id", "current_url", "store_domain", "store_country")
 
 
 def dim_store(lines: DataFrame, brand: str = "shop") -> DataFrame:

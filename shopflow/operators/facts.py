@@ -9,7 +9,7 @@ every staged line appears once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from shopflow.operators.dimensions import PLACE
 
@@ -18,15 +18,37 @@ FACT_COLUMNS = ["event_id", "order_id", "customer_key", "product_key", "location
                 "alloy_name", "alloy_id", "stone_name", "stone_id", "order_date", "event_timestamp"]
 
 
+def ip_places(stg_ip: DataFrame, places: DataFrame) -> DataFrame:
+    """Per staged place row of an IP: the rows of ``places`` equal in country code, region
+    and city (null never matches); a miss keeps the row, with nulls. Both inputs are lookup
+    tables, so this is joined once here rather than after the lines have been multiplied."""
+    matched = ["country_code", "region_name", "city_name"]
+    staged = stg_ip.select("ip", *[F.col(c).alias(f"staged_{c}") for c in matched])
+    return (staged.join(places, [F.col(f"staged_{c}") == F.col(c) for c in matched], "left")
+            .drop(*[f"staged_{c}" for c in matched]))
+
+
 def ip_location_keys(stg_ip: DataFrame, dim_location: DataFrame) -> DataFrame:
-    """(ip, location_key) per staged place row of an IP, matched on country code,
-    region and city by plain equality (null never matches); a miss keeps the row
-    with a null key. Both inputs are lookup tables, so this is joined once here
-    rather than after the lines have been multiplied."""
-    loc = dim_location.select("location_key", "country_code", "region_name", "city_name")
-    return (stg_ip.select("ip", "country_code", "region_name", "city_name")
-            .join(loc, ["country_code", "region_name", "city_name"], "left")
-            .select("ip", "location_key"))
+    """(ip, location_key) per staged place row of an IP, null where no place matches."""
+    return ip_places(stg_ip, dim_location).select("ip", "location_key")
+
+
+def count_copies(lines: DataFrame, parents: dict[str, DataFrame],
+                 attributes: dict[str, list[str]] | None = None) -> DataFrame:
+    """``lines`` with ``copies``: how many fact rows the fact's joins make of each.
+
+    ``parents`` maps a natural key to the dimension rows that are joined on it. Each is
+    reduced to the key, its wanted ``attributes`` and the number of rows (``<key>_rows``,
+    null without a match), so a line repeats only where those attributes differ and the
+    multiplied rows are never built. The calendar matches once at most.
+    """
+    copies = F.lit(1).cast("long")
+    for key, parent in parents.items():
+        wanted = (attributes or {}).get(key, [])
+        rows = parent.groupBy(key, *wanted).agg(F.count("*").alias(f"{key}_rows"))
+        lines = lines.join(rows, key, "left")
+        copies = copies * F.coalesce(f"{key}_rows", F.lit(1))
+    return lines.withColumn("copies", copies)
 
 
 def resolve_location_keys(lines: DataFrame, stg_ip: DataFrame, dim_location: DataFrame) -> DataFrame:
@@ -129,34 +151,3 @@ def fact_one_row_per_key(lines: DataFrame, stg_ip: DataFrame, customers_keyed: D
               .join(F.broadcast(dim_date.select(F.col("full_date").alias("order_date"), "date_key")),
                     "order_date", "left"))
     return _finish(joined)
-
-
-def fact_fanout_report(lines: DataFrame, stg_ip: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
-                       dim_location: DataFrame, dim_store: DataFrame) -> DataFrame:
-    """How far the fact's joins multiply staged lines and inflate sales (one row).
-
-    A line's copies in the fact are the product of its matches in each dimension, so they
-    are counted without building the multiplied rows. The calendar matches once at most.
-    """
-    parents = {"device_id": dim_customer, "product_id": dim_product, "store_id": dim_store,
-               "ip": ip_location_keys(stg_ip, dim_location)}
-    copies = F.lit(1).cast("long")
-    for key, parent in parents.items():
-        matches = parent.groupBy(key).agg(F.count("*").alias(f"{key}_matches"))
-        lines = lines.join(matches, key, "left")
-        copies = copies * F.coalesce(f"{key}_matches", F.lit(1))
-    lines = lines.select("sales_amount", copies.alias("copies"))
-
-    def sales(times: Column) -> Column:
-        # Exact, unless an amount has over 19 whole digits.
-        amount = F.col("sales_amount").try_cast("decimal(28,9)") * times.cast("decimal(9,0)")
-        fits = F.count(amount) == F.count("sales_amount")
-        return F.coalesce(F.when(fits, F.round(F.try_sum(amount), 2).cast("double")),
-                          F.round(F.sum(F.col("sales_amount") * times), 2))
-
-    rows = F.coalesce(F.sum("copies"), F.lit(0))
-    return lines.agg(
-        F.count("*").alias("staged_lines"), rows.alias("fact_rows"), (rows - F.count("*")).alias("extra_rows"),
-        F.count_if(F.col("copies") > 1).alias("lines_multiplied"),
-        F.coalesce(F.max("copies"), F.lit(0)).alias("max_copies"),
-        sales(F.lit(1)).alias("staged_sales"), sales(F.col("copies")).alias("fact_sales"))

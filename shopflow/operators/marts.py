@@ -1,4 +1,7 @@
-"""Marts over the sales fact, and the daily sales slice over staged lines.
+"""Marts over the sales fact, its fan-out report, and the daily sales slice over staged lines.
+
+The fact repeats a staged line once per match in each dimension. The marts count those
+repeats without building them: each line carries the number of its fact rows as a weight.
 
 Money is summed exactly: each DOUBLE amount is taken at its shortest decimal
 representation, summed as DECIMAL, rounded half away from zero to 2 places and
@@ -9,22 +12,36 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from shopflow.operators.facts import count_copies
+
 MONEY = "decimal(38,9)"
 
 
-def money_sum(col: str) -> Column:
-    return _exactly(col, F.try_sum, F.sum)
+def money_sum(col: str, copies: str | None = None) -> Column:
+    """Sum of an amount, each value taken ``copies`` times (a column; once by default)."""
+    exact, rough = _amounts(col, copies)
+    return _settled(col, exact, F.try_sum(exact), F.sum(rough))
+
+
+def money_avg(col: str, copies: str | None = None) -> Column:
+    """Mean of an amount, each value taken ``copies`` times (a column; once by default)."""
+    exact, rough = _amounts(col, copies)
+    times = F.sum(F.when(F.col(col).isNotNull(), F.col(copies) if copies else F.lit(1)))
+    return _settled(col, exact, F.try_sum(exact) / times, F.sum(rough) / times)
 
 
-def money_avg(col: str) -> Column:
-    return _exactly(col, F.try_avg, F.avg)
+def _amounts(col: str, copies: str | None) -> tuple[Column, Column]:
+    if copies is None:
+        return F.col(col).try_cast(MONEY), F.col(col)
+    # The product of these two types is MONEY, so no decimal is cut.
+    return F.col(col).try_cast("decimal(28,9)") * F.col(copies).try_cast("decimal(9,0)"), F.col(col) * F.col(copies)
 
 
-def _exactly(col: str, exact, rough) -> Column:
-    """The exact aggregate, or that of the DOUBLE values if an amount has over 29 whole digits."""
-    amount = F.col(col).try_cast(MONEY)
-    fits = F.count(amount) == F.count(col)
-    return F.coalesce(F.when(fits, F.round(exact(amount), 2).cast("double")), F.round(rough(col), 2))
+def _settled(col: str, exact: Column, result: Column, rough: Column) -> Column:
+    """The exact result, or that of the DOUBLE values if an amount has too many whole digits
+    (over 29, or over 19 with copies)."""
+    fits = F.count(exact) == F.count(col)
+    return F.coalesce(F.when(fits, F.round(result, 2).cast("double")), F.round(rough, 2))
 
 
 def _orders() -> Column:
@@ -32,83 +49,90 @@ def _orders() -> Column:
 
 
 def _lines() -> Column:
-    return F.count(F.lit(1)).alias("total_line_items")
+    return F.sum("copies").alias("total_line_items")
 
 
 def _quantity() -> Column:
-    return F.sum("order_qty").cast("long").alias("total_quantity")
+    return F.sum(F.col("order_qty") * F.col("copies")).cast("long").alias("total_quantity")
+
+
+def _sales() -> Column:
+    return money_sum("sales_amount", "copies").alias("total_sales_amount")
 
 
 def _unknown(col: str, alias: str | None = None) -> Column:
     return F.coalesce(F.col(col), F.lit("Unknown")).alias(alias or col)
 
 
-def _dim(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    return df.select(key, *cols)
+def _dated(lines: DataFrame, dim_date: DataFrame, columns: list[str]) -> DataFrame:
+    """Lines with calendar columns, null outside the calendar; its size is bounded by its days."""
+    calendar = F.broadcast(dim_date.select("full_date", *columns))
+    return lines.join(calendar, F.col("order_date") == F.col("full_date"), "left")
+
+
+def _with_customers(joined: DataFrame, keys: list[Column | str], mart: DataFrame) -> DataFrame:
+    """``mart`` with ``unique_customers``. All customer keys of a device meet each of its
+    lines, so a group's customers are those of its distinct devices."""
+    names = mart.columns[:len(keys)]
+    customers = (joined.groupBy(*keys, "device_id").agg(F.max("device_id_rows").alias("n"))
+                 .groupBy(*names).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("unique_customers"))
+                 .withColumnsRenamed({c: f"of_{c}" for c in names}))
+    return mart.join(customers, [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in names]).select(
+        *names, "total_orders", "unique_customers", "total_line_items", "total_quantity", "total_sales_amount")
 
 
-def mart_revenue_summary(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame,
-                         dim_location: DataFrame, dim_store: DataFrame) -> DataFrame:
+def mart_revenue_summary(lines: DataFrame, parents: dict[str, DataFrame], dim_date: DataFrame) -> DataFrame:
     """Orders, lines, quantity, sales and per-line average by day, product class,
     place, store country, currency, metal and stone."""
-    joined = (fact
-              .join(F.broadcast(_dim(dim_date, "date_key", ["full_date", "year", "month", "month_name", "week_of_year"])),
-                    "date_key", "left")
-              .join(_dim(dim_product, "product_key", ["category_name", "product_type", "gender"]), "product_key", "left")
-              .join(_dim(dim_location, "location_key", ["country_name", "region_name"]), "location_key", "left")
-              .join(_dim(dim_store, "store_key", ["store_country"]), "store_key", "left"))
+    weighted = count_copies(lines, parents, {"product_id": ["category_name", "product_type", "gender"],
+                                             "ip": ["country_name", "region_name"], "store_id": ["store_country"]})
     keys = [F.col("full_date").alias("order_date"), "year", "month", "month_name", "week_of_year",
             _unknown("category_name"), _unknown("product_type"), _unknown("gender"),
             _unknown("country_name"), _unknown("region_name"), _unknown("store_country"),
             "currency", "currency_name", _unknown("alloy_name", "metal_type"), _unknown("stone_name", "stone_type")]
-    return joined.groupBy(*keys).agg(
-        _orders(), _lines(), _quantity(),
-        money_sum("sales_amount").alias("total_sales_amount"),
-        money_avg("sales_amount").alias("avg_order_value"))
+    return _dated(weighted, dim_date, ["year", "month", "month_name", "week_of_year"]).groupBy(*keys).agg(
+        _orders(), _lines(), _quantity(), _sales(), money_avg("sales_amount", "copies").alias("avg_order_value"))
 
 
-def mart_geographic_distribution(fact: DataFrame, dim_location: DataFrame,
+def mart_geographic_distribution(lines: DataFrame, parents: dict[str, DataFrame],
                                  by_currency: bool = False) -> DataFrame:
     """Orders, customers, lines, quantity and sales per located place. Rows without
     a place or with a null country name are left out. ``by_currency`` splits the
     groups by currency so amounts in different currencies are never added."""
-    joined = fact.join(dim_location, "location_key", "inner").where(F.col("country_name").isNotNull())
-    keys = ["country_code", "country_name", "region_name", "city_name"] + (
-        ["currency", "currency_name"] if by_currency else [])
-    return joined.groupBy(*keys).agg(
-        _orders(), F.countDistinct("customer_key").alias("unique_customers"), _lines(), _quantity(),
-        money_sum("sales_amount").alias("total_sales_amount"))
-
-
-PRODUCT_MART_DIM = ["product_id", "product_name", "category_name", "product_type", "gender",
-                    "collection_name", "base_price", "min_price", "max_price"]
+    place = ["country_code", "country_name", "region_name", "city_name"]
+    joined = count_copies(lines, parents, {"ip": place}).where(F.col("country_name").isNotNull())
+    keys = place + (["currency", "currency_name"] if by_currency else [])
+    return _with_customers(joined, keys, joined.groupBy(*keys).agg(_orders(), _lines(), _quantity(), _sales()))
 
 
-def mart_product_performance(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame,
+def mart_product_performance(lines: DataFrame, parents: dict[str, DataFrame], dim_date: DataFrame,
                              by_currency: bool = False) -> DataFrame:
     """Orders, quantity and sales per matched product, metal, stone and month."""
-    prod = dim_product.select("product_key", *[F.col(c).alias(f"p_{c}") for c in PRODUCT_MART_DIM])
-    joined = (fact.join(prod, "product_key", "inner")
-              .join(F.broadcast(_dim(dim_date, "date_key", ["year", "month", "month_name"])), "date_key", "left"))
-    keys = [F.col(f"p_{c}").alias(c) for c in PRODUCT_MART_DIM] + [
-        F.col("alloy_name").alias("metal_type"), F.col("stone_name").alias("stone_type"),
-        "year", "month", "month_name"] + (["currency", "currency_name"] if by_currency else [])
-    return joined.groupBy(*keys).agg(_orders(), _quantity(),
-                                     money_sum("sales_amount").alias("total_sales_amount"))
+    product = ["product_name", "category_name", "product_type", "gender", "collection_name",
+               "base_price", "min_price", "max_price"]
+    joined = _dated(count_copies(lines, parents, {"product_id": product}).where(F.col("product_id_rows").isNotNull()),
+                    dim_date, ["year", "month", "month_name"])
+    keys = ["product_id", *product, F.col("alloy_name").alias("metal_type"), F.col("stone_name").alias("stone_type"),
+            "year", "month", "month_name"] + (["currency", "currency_name"] if by_currency else [])
+    return joined.groupBy(*keys).agg(_orders(), _quantity(), _sales())
 
 
-def mart_time_trends(fact: DataFrame, dim_date: DataFrame, dim_store: DataFrame) -> DataFrame:
+def mart_time_trends(lines: DataFrame, parents: dict[str, DataFrame], dim_date: DataFrame) -> DataFrame:
     """Orders, customers, lines, quantity and sales per day, store country, currency."""
-    joined = (fact
-              .join(F.broadcast(_dim(dim_date, "date_key", ["full_date", "year", "month", "month_name", "week_of_year",
-                                                          "day_of_week", "day_name", "is_weekend"])),
-                    "date_key", "left")
-              .join(_dim(dim_store, "store_key", ["store_country"]), "store_key", "left"))
-    keys = [F.col("full_date").alias("order_date"), "year", "month", "month_name", "week_of_year",
-            "day_of_week", "day_name", "is_weekend", "store_country", "currency", "currency_name"]
-    return joined.groupBy(*keys).agg(
-        _orders(), F.countDistinct("customer_key").alias("unique_customers"), _lines(), _quantity(),
-        money_sum("sales_amount").alias("total_sales_amount"))
+    day = ["year", "month", "month_name", "week_of_year", "day_of_week", "day_name", "is_weekend"]
+    joined = _dated(count_copies(lines, parents, {"store_id": ["store_country"]}), dim_date, day)
+    keys = [F.col("full_date").alias("order_date"), *day, "store_country", "currency", "currency_name"]
+    return _with_customers(joined, keys, joined.groupBy(*keys).agg(_orders(), _lines(), _quantity(), _sales()))
+
+
+def fact_fanout_report(lines: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """How far the fact's joins multiply staged lines and inflate sales (one row)."""
+    rows = F.coalesce(F.sum("copies"), F.lit(0))
+    return count_copies(lines, parents).agg(
+        F.count("*").alias("staged_lines"), rows.alias("fact_rows"), (rows - F.count("*")).alias("extra_rows"),
+        F.count_if(F.col("copies") > 1).alias("lines_multiplied"),
+        F.coalesce(F.max("copies"), F.lit(0)).alias("max_copies"),
+        money_sum("sales_amount").alias("staged_sales"), money_sum("sales_amount", "copies").alias("fact_sales"))
 
 
 def daily_sales_by_currency(lines: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -116,6 +140,7 @@ def daily_sales_by_currency(lines: DataFrame, dim_date: DataFrame) -> DataFrame:
     cal = F.broadcast(dim_date.select(F.col("full_date").alias("order_date"), "year", "month", "week_of_year"))
     joined = lines.join(cal, "order_date", "inner")
     return joined.groupBy("order_date", "currency", "currency_name", "year", "month", "week_of_year").agg(
-        _orders(), _lines(), _quantity(),
+        _orders(), F.count("*").alias("total_line_items"),
+        F.sum("order_qty").cast("long").alias("total_quantity"),
         money_sum("sales_amount").alias("total_sales_amount"),
         money_avg("sales_amount").alias("avg_order_value"))

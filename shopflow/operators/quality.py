@@ -38,8 +38,10 @@ def _status(failures: Column) -> Column:
 
 
 def check_not_null(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
-    """Null counts of ``columns`` in one aggregation, one report row per column."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    """Null counts of ``columns`` in one aggregation, one report row per column. If there is
+    a column ``copies``, each row counts that many times."""
+    times = F.col("copies") if "copies" in df.columns else F.lit(1)
+    counts = df.agg(*[F.coalesce(F.sum(F.when(F.col(c).isNull(), times)), F.lit(0)).alias(c) for c in columns])
     rows = [F.struct(F.lit(model).alias("model"), F.lit(c).alias("column_name"),
                      F.lit("not_null").alias("test"), F.col(c).cast("long").alias("failures"))
             for c in columns]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopflow.functions.calendar import utc_date, utc_date_of_epoch
 from shopflow.operators import behaviour, checkout, dimensions, facts, quality, staging
-from shopflow.plans.warehouse import Warehouse, build_warehouse as _build
+from shopflow.plans.warehouse import Warehouse, build_warehouse as _build, model_path, write_model
 from shopflow.session import new_work_dir
 from shopflow.sources import tables
 
@@ -86,8 +86,14 @@ def standardize_products(spark, tables_dir):
 
 
 # star schema
-def _wh(spark, tables_dir, reuse_fact: bool = True) -> Warehouse:
-    return Warehouse.from_tables(spark, tables_dir, reuse_fact=reuse_fact)
+def _wh(spark, tables_dir) -> Warehouse:
+    return Warehouse.from_tables(spark, tables_dir)
+
+
+def _stored(spark, tables_dir, name: str, output_dir: str | None) -> DataFrame:
+    """Build one model, replace its table under ``output_dir`` (by default a new folder), and return it."""
+    return write_model(getattr(_wh(spark, tables_dir), name),
+                       model_path(output_dir or new_work_dir(spark, "warehouse"), name))
 
 
 def dim_customer(spark, tables_dir):
@@ -116,8 +122,8 @@ def resolve_location_keys(spark, tables_dir):
                                        dimensions.dim_location(stg_ip))
 
 
-def fact_sales_order_detail(spark, tables_dir):
-    return _wh(spark, tables_dir).fact_sales_order_detail
+def fact_sales_order_detail(spark, tables_dir, output_dir: str | None = None):
+    return _stored(spark, tables_dir, "fact_sales_order_detail", output_dir)
 
 
 def fact_one_row_per_key(spark, tables_dir, place_match: str = "exact"):
@@ -127,28 +133,28 @@ def fact_one_row_per_key(spark, tables_dir, place_match: str = "exact"):
                                       place_match=place_match)
 
 
-def mart_revenue_summary(spark, tables_dir):
-    return _wh(spark, tables_dir, reuse_fact=False).mart_revenue_summary
+def mart_revenue_summary(spark, tables_dir, output_dir: str | None = None):
+    return _stored(spark, tables_dir, "mart_revenue_summary", output_dir)
 
 
-def mart_geographic_distribution(spark, tables_dir):
-    return _wh(spark, tables_dir, reuse_fact=False).mart_geographic_distribution
+def mart_geographic_distribution(spark, tables_dir, output_dir: str | None = None):
+    return _stored(spark, tables_dir, "mart_geographic_distribution", output_dir)
 
 
 def mart_geographic_by_currency(spark, tables_dir):
-    return _wh(spark, tables_dir, reuse_fact=False).mart_geographic_by_currency
+    return _wh(spark, tables_dir).mart_geographic_by_currency
 
 
-def mart_product_performance(spark, tables_dir):
-    return _wh(spark, tables_dir, reuse_fact=False).mart_product_performance
+def mart_product_performance(spark, tables_dir, output_dir: str | None = None):
+    return _stored(spark, tables_dir, "mart_product_performance", output_dir)
 
 
 def mart_product_performance_by_currency(spark, tables_dir):
-    return _wh(spark, tables_dir, reuse_fact=False).mart_product_performance_by_currency
+    return _wh(spark, tables_dir).mart_product_performance_by_currency
 
 
-def mart_time_trends(spark, tables_dir):
-    return _wh(spark, tables_dir, reuse_fact=False).mart_time_trends
+def mart_time_trends(spark, tables_dir, output_dir: str | None = None):
+    return _stored(spark, tables_dir, "mart_time_trends", output_dir)
 
 
 def daily_sales_by_currency(spark, tables_dir):

@@ -31,8 +31,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, events: DataFrame, ip_location: DataFrame, payloads: DataFrame,
                  brand: str = "shop", calendar_start: str = dimensions.CALENDAR_START,
-                 calendar_days: int = dimensions.CALENDAR_DAYS, materialize: bool = True,
-                 reuse_fact: bool = True):
+                 calendar_days: int = dimensions.CALENDAR_DAYS, materialize: bool = True):
         self.spark = spark
         self.events = events
         self.ip_location = ip_location
@@ -41,7 +40,6 @@ class Warehouse:
         self.calendar_start = calendar_start
         self.calendar_days = calendar_days
         self.materialize = materialize
-        self.reuse_fact = reuse_fact
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, **options) -> "Warehouse":
@@ -105,13 +103,21 @@ class Warehouse:
             self.dim_location, self.dim_store, self.dim_date)
 
     @cached_property
-    def fact(self) -> DataFrame:
-        """The fact as the marts and reports read it: checkpointed once when several
-        of them reuse it (``reuse_fact``), else the plain plan, so one mart runs as
-        a single pipeline."""
-        if self.reuse_fact:
-            return self._keep(self.fact_sales_order_detail)
-        return self.fact_sales_order_detail
+    def parents(self) -> dict[str, DataFrame]:
+        """The dimension rows that the fact joins, by natural key. They need no surrogate
+        keys: the marts only count them and read their attributes."""
+        return {"device_id": dimensions.customer_rows(self.stg_checkout_lines, self.stg_ip_location),
+                "product_id": staging.standardize_products(self.stg_products),
+                "ip": facts.ip_places(self.stg_ip_location, dimensions.location_rows(self.stg_ip_location)),
+                "store_id": dimensions.store_rows(self.stg_checkout_lines, self.brand)}
+
+    @cached_property
+    def fact_nulls(self) -> DataFrame:
+        """Columns that are null exactly where the fact's are, per staged line with its number
+        of fact rows. An unknown product has key -1, so that column is never null."""
+        return facts.count_copies(self.stg_checkout_lines, self.parents).select(
+            "event_id", "order_id", F.col("device_id_rows").alias("customer_key"),
+            F.lit(-1).alias("product_key"), "copies")
 
     @cached_property
     def fact_one_row_per_key(self) -> DataFrame:
@@ -122,46 +128,41 @@ class Warehouse:
     # marts
     @cached_property
     def mart_revenue_summary(self) -> DataFrame:
-        return marts.mart_revenue_summary(self.fact, self.dim_date, self.dim_product, self.dim_location,
-                                          self.dim_store)
+        return marts.mart_revenue_summary(self.stg_checkout_lines, self.parents, self.dim_date)
 
     @cached_property
     def mart_geographic_distribution(self) -> DataFrame:
-        return marts.mart_geographic_distribution(self.fact, self.dim_location)
+        return marts.mart_geographic_distribution(self.stg_checkout_lines, self.parents)
 
     @cached_property
     def mart_geographic_by_currency(self) -> DataFrame:
-        return marts.mart_geographic_distribution(self.fact, self.dim_location, by_currency=True)
+        return marts.mart_geographic_distribution(self.stg_checkout_lines, self.parents, by_currency=True)
 
     @cached_property
     def mart_product_performance(self) -> DataFrame:
-        return marts.mart_product_performance(self.fact, self.dim_product, self.dim_date)
+        return marts.mart_product_performance(self.stg_checkout_lines, self.parents, self.dim_date)
 
     @cached_property
     def mart_product_performance_by_currency(self) -> DataFrame:
-        return marts.mart_product_performance(self.fact, self.dim_product, self.dim_date, by_currency=True)
+        return marts.mart_product_performance(self.stg_checkout_lines, self.parents, self.dim_date, by_currency=True)
 
     @cached_property
     def mart_time_trends(self) -> DataFrame:
-        return marts.mart_time_trends(self.fact, self.dim_date, self.dim_store)
+        return marts.mart_time_trends(self.stg_checkout_lines, self.parents, self.dim_date)
 
     @cached_property
     def daily_sales_by_currency(self) -> DataFrame:
         return marts.daily_sales_by_currency(self.stg_checkout_lines, self.dim_date)
 
     # checks
-    def model(self, name: str) -> DataFrame:
-        if name == "fact_sales_order_detail":
-            return self.fact
-        return getattr(self, name)
-
     @cached_property
     def data_tests(self) -> DataFrame:
-        return quality.data_tests({m: self.model(m) for m in STAGING + CORE})
+        models = {m: getattr(self, m) for m in STAGING + CORE if m != "fact_sales_order_detail"}
+        return quality.data_tests(models | {"fact_sales_order_detail": self.fact_nulls})
 
     @cached_property
     def check_relationships(self) -> DataFrame:
-        return quality.check_relationships(self.fact, {
+        return quality.check_relationships(self._keep(self.fact_sales_order_detail), {
             "customer_key": ("dim_customer", self.dim_customer),
             "product_key": ("dim_product", self.dim_product),
             "location_key": ("dim_location", self.dim_location),
@@ -171,8 +172,7 @@ class Warehouse:
 
     @cached_property
     def fact_fanout_report(self) -> DataFrame:
-        return facts.fact_fanout_report(self.stg_checkout_lines, self.stg_ip_location, self.dim_customer,
-                                        self.dim_product, self.dim_location, self.dim_store)
+        return marts.fact_fanout_report(self.stg_checkout_lines, self.parents)
 
     @cached_property
     def dimension_key_variants(self) -> DataFrame:
@@ -186,9 +186,27 @@ class Warehouse:
         return out
 
 
-def write_model(df: DataFrame, path: str) -> None:
-    """Replace a model's table in full."""
-    df.write.mode("overwrite").parquet(path)
+def model_path(output_dir: str, name: str) -> str:
+    return f"{output_dir.rstrip('/')}/{LAYERS[name]}/{name}"
+
+
+def write_model(df: DataFrame, path: str) -> DataFrame:
+    """Replace a model's table in full and return it as stored.
+
+    Each build writes a folder of its own, and :func:`read_model` reads the newest, so a
+    build that fails leaves the table as it was. Older folders stay for those who still
+    read them, until the table's owner removes them.
+    """
+    version = f"{path}/v{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
+    df.write.parquet(version)
+    return df.sparkSession.read.parquet(version)
+
+
+def read_model(spark: SparkSession, path: str) -> DataFrame:
+    """The model's table as last written."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(path))
+    return spark.read.parquet(files.agg(F.max("path")).first()[0].rsplit("/", 1)[0])
 
 
 def build_warehouse(wh: Warehouse, output_dir: str) -> DataFrame:
@@ -200,13 +218,11 @@ def build_warehouse(wh: Warehouse, output_dir: str) -> DataFrame:
     spark = wh.spark
     counts = []
     for name in STAGING:
-        df = wh.model(name)
+        df = getattr(wh, name)
         df.createOrReplaceTempView(name)
         counts.append((name, "staging", df.count()))
     for name in CORE + MARTS:
-        path = f"{output_dir.rstrip('/')}/{LAYERS[name]}/{name}"
-        write_model(wh.model(name), path)
-        counts.append((name, LAYERS[name], spark.read.parquet(path).count()))
+        counts.append((name, LAYERS[name], write_model(getattr(wh, name), model_path(output_dir, name)).count()))
     report = spark.createDataFrame(counts, "model string, layer string, row_count bigint")
     built_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     report.withColumn("built_at", F.lit(built_at)).write.mode("append").parquet(

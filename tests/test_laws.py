@@ -26,7 +26,7 @@ def _sum(df, col):
 
 
 def test_mart_line_items_add_up_to_the_fact(wh):
-    fact_rows = wh.fact.count()
+    fact_rows = wh.fact_sales_order_detail.count()
     assert _sum(wh.mart_revenue_summary, "total_line_items") == fact_rows
     assert _sum(wh.mart_time_trends, "total_line_items") == fact_rows
 

@@ -19,8 +19,7 @@ def d(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-@pytest.mark.parametrize("job", [models.stg_checkout_lines, models.fact_sales_order_detail,
-                                 models.mart_revenue_summary, models.profile_raw_tables,
+@pytest.mark.parametrize("job", [models.stg_checkout_lines, models.profile_raw_tables,
                                  enrichment.geolocate_event_ips, enrichment.build_product_catalog,
                                  enrichment.name_products_from_urls, models.approx_daily_visitors])
 def test_no_python_and_no_loop_joins(spark, d, job):
@@ -29,6 +28,15 @@ def test_no_python_and_no_loop_joins(spark, d, job):
     assert not any(n in text for n in LOOP_JOINS)
 
 
+def test_marts_join_lookups_without_building_the_fact(spark, d):
+    wh = models._wh(spark, d)
+    for model in (wh.fact_sales_order_detail, wh.mart_revenue_summary, wh.mart_time_trends):
+        assert not any(n in plan(model) for n in PYTHON_NODES + LOOP_JOINS)
+    assert "customer_key" in plan(wh.fact_sales_order_detail)
+    for mart in (wh.mart_revenue_summary, wh.mart_time_trends, wh.mart_geographic_distribution, wh.mart_product_performance):
+        assert "customer_key" not in plan(mart)
+
+
 def test_html_names_are_the_python_step(spark, d):
     assert "MapInPandas" in plan(enrichment.product_names_from_html(spark, d))
 
