@@ -31,8 +31,11 @@ def resolve_ips(candidates: DataFrame, ranges: DataFrame) -> DataFrame:
     """Every candidate with its range (null columns when unresolved) and a
     ``reason``: null when located, 'invalid' for text that is not a dotted IPv4
     literal, 'not_found' for a valid address in no range."""
+    # Text that is no address gets one of many blocks that no range has, so that such rows
+    # do not all meet in one task.
+    nowhere = -1 - F.pmod(F.xxhash64("ip"), F.lit(65_536))
     cand = candidates.select("ip", ipv4_to_long(F.col("ip")).alias("ip_num")).withColumn(
-        "block", F.shiftright("ip_num", 16))
+        "block", F.coalesce(F.shiftright("ip_num", 16), nowhere))
     blocks = ranges_by_block(ranges).alias("r")
     joined = cand.alias("c").join(
         blocks,

@@ -251,11 +251,15 @@ def check_expectations(spark, tables_dir, rules=quality.DEFAULT_EXPECTATIONS, to
 
     events = _events(spark, tables_dir)
     coverage = geo.geolocation_coverage(geo.resolve_ips(geo.distinct_ips(events), tables.ip_ranges(spark, tables_dir)))
-    cat = catalog.build_product_catalog(catalog.product_candidates(events))
-    names = catalog.name_coverage(catalog.name_products_from_urls(cat))
-    metrics = (events.agg(F.count(F.lit(1)).cast("double").alias("v")).select(F.lit("total_events").alias("check_name"), "v")
-               .unionByName(coverage.select(F.lit("unique_ips").alias("check_name"), F.col("total_ips").cast("double").alias("v")))
-               .unionByName(cat.agg(F.count(F.lit(1)).cast("double").alias("v")).select(F.lit("unique_products").alias("check_name"), "v"))
-               .unionByName(names.select(F.lit("name_coverage").alias("check_name"), F.col("named_pct").cast("double").alias("v")))
-               .unionByName(coverage.select(F.lit("ip_errors").alias("check_name"), F.col("error_ips").cast("double").alias("v"))))
-    return quality.check_expectations(metrics.withColumnRenamed("v", "actual"), rules, tolerance)
+    names = catalog.name_coverage(catalog.name_products_from_urls(
+        catalog.build_product_catalog(catalog.product_candidates(events))))
+
+    def listed(row: DataFrame, **metrics: str) -> DataFrame:
+        """One row per metric, so that what several of them read is computed once."""
+        return row.select(F.inline(F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(column).cast("double")
+                                                      .alias("actual")) for name, column in metrics.items()])))
+
+    metrics = (listed(events.agg(F.count("*").alias("n")), total_events="n")
+               .unionByName(listed(coverage, unique_ips="total_ips", ip_errors="error_ips"))
+               .unionByName(listed(names, unique_products="total", name_coverage="named_pct")))
+    return quality.check_expectations(metrics, rules, tolerance)

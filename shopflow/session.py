@@ -2,7 +2,7 @@
 
 Jobs that write intermediate or published tables place them under the folder the
 cluster names in ``spark.checkpoint.dir``; that folder must be visible to every
-executor, so nothing here ever falls back to a machine-local temporary folder.
+executor. Only a local-mode session, which runs on one machine, may leave it unset.
 """
 
 from __future__ import annotations
