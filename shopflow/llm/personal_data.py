@@ -6,8 +6,8 @@ discloses it as far as knowing the word settles which entity is meant: the entit
 information content less its pointwise mutual information with the word, which is
 ``-log2 p(entity | word)``, is what stays unknown. Both are estimated from the whole corpus.
 Words that leave at most ``HINT_BITS`` unknown are generalised, and those that leave at most
-``REVEAL_BITS`` are removed, in the documents where they stand near the entity: there they
-would give it away after it is blanked out. Other documents are left alone.
+``REVEAL_BITS`` are removed, wherever they stand in the documents that hold the entity: there
+they would give it away after it is blanked out. Other documents are left alone.
 """
 
 from __future__ import annotations
@@ -46,7 +46,9 @@ def find_personal_data(docs: DataFrame, min_contexts: int = MIN_CONTEXTS, hint_b
     entities = (texts.withColumn("found", _entities(F.col("text")))
                 .select("id", "version", F.transform("found", lambda s: F.struct(
                     s["rank"], s["kind"], s["start"], s["end"])).alias("base"),
-                    F.transform("found", lambda s: _surroundings(F.col("text"), s)).alias("seen"))
+                    F.transform("found", lambda s: _surroundings(F.col("text"), s)).alias("seen"),
+                    F.when(F.size("found") > 0, F.array_distinct(F.filter(
+                        F.split(F.lower("text"), NO_LETTERS), lambda w: F.length(w) > 2))).alias("words"))
                 .dropDuplicates(["id", "version"]).checkpoint())
     words = _disclosing_words(texts, entities, min_contexts, hint_bits, reveal_bits)
     if words is None:
@@ -134,7 +136,8 @@ def _disclosing_words(texts: DataFrame, entities: DataFrame, min_contexts: int,
     disclosing = (pairs.join(documents, "word").select("entity", "word", unknown.alias("unknown"))
                   .where(F.col("unknown") <= hint_bits))
     chosen = lambda condition: F.sort_array(F.collect_list(F.when(condition, F.col("word"))))
-    lists = (near.join(disclosing, ["entity", "word"])
+    held = _words_beside(entities, disclosing.select("entity").distinct())
+    lists = (held.join(disclosing, ["entity", "word"])
              .groupBy("id", "version", "word").agg(F.min("unknown").alias("unknown"))
              .groupBy("id", "version").agg(chosen(F.col("unknown") > reveal_bits).alias("hint"),
                                            chosen(F.col("unknown") <= reveal_bits).alias("reveal")).checkpoint())
@@ -142,6 +145,15 @@ def _disclosing_words(texts: DataFrame, entities: DataFrame, min_contexts: int,
     return F.broadcast(lists) if lists.count() <= BROADCAST_ROWS else lists
 
 
+def _words_beside(entities: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(id, version, entity, word): all words of the documents that hold a ``chosen`` entity."""
+    held = (entities.select("id", "version", F.explode(F.array_distinct("seen.entity")).alias("entity"))
+            .join(chosen, "entity"))
+    texts = entities.select(F.col("id").alias("text_id"), F.col("version").alias("text_version"), "words")
+    return (held.join(texts, F.col("id").eqNullSafe(F.col("text_id")) & (F.col("version") == F.col("text_version")))
+            .select("id", "version", "entity", F.explode("words").alias("word")))
+
+
 def _any_of(words: Column) -> Column:
     """A pattern for any of the words, as whole words in any case; it matches nothing if there are none."""
     return F.when(F.size(words) > 0, F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(words, "|"),
