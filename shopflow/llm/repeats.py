@@ -1,12 +1,16 @@
 """Find runs of consecutive text parts (lines, sentences) that stand in a corpus more than once.
 
-Every run of ``span`` parts is hashed; a run's first occurrence, by document id and
+Runs of ``span`` parts, or of more where those are short, are hashed; a run's first occurrence, by document id and
 position, stays, and all later ones are covered. Covered runs of a document overlap, so
 they are merged into stretches, and the text is put together from what lies between.
 """
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +23,8 @@ def drop_later_runs(docs: DataFrame, parts: Column, glue: str, span: int, min_ch
                     id_col: str, text_col: str) -> DataFrame:
     """``docs`` without repeated runs, plus ``n_removed``, the number of parts taken out.
 
-    ``parts`` cuts the text column into parts that, joined with ``glue``, give it back.
+    ``parts`` cuts the text column into parts that, joined with ``glue``, give it back. A run
+    has ``span`` parts, and as many more as it takes to have ``min_chars`` characters.
     """
     kept = _gaps(_later_runs(_runs(identified(docs, id_col, text_col), parts, text_col, span, min_chars)))
     mark, whole, rest = (free_name(docs, n) for n in ("kept_parts", "all_parts", "rest"))
@@ -41,15 +46,46 @@ def _runs(docs: DataFrame, parts: Column, text_col: str, span: int, min_chars: i
         i.alias("at"), F.xxhash64(F.btrim(p, F.lit(BLANK))).alias("h"), F.length(F.btrim(p, F.lit(BLANK))).alias("n")))
     docs = docs.withColumnRenamed("text", text_col).select(
         "id", "version", F.filter(units, lambda u: u["n"] > 0).alias("units"))
+    if min_chars > span:
+        return _reaching_runs(docs, span, min_chars)
+    # Each part has a character at least, so all runs have the same number of parts.
     # Each part beside those that follow it: one row per run.
     follow = [F.slice("units", k + 1, F.size("units") - (span - 1)).alias(f"u{k}") for k in range(span)]
     runs = docs.select("id", "version", F.inline(F.when(F.size("units") >= span, F.arrays_zip(*follow))))
-    hashes, chars = [F.col(f"u{k}.h") for k in range(span)], [F.col(f"u{k}.n") for k in range(span)]
-    return (runs.where(sum(chars[1:], chars[0]) >= min_chars)
-            .select("id", "version", F.xxhash64(*hashes).alias("key1"), F.xxhash64(F.lit(span), *hashes[::-1]).alias("key2"),
+    hashes = [F.col(f"u{k}.h") for k in range(span)]
+    return (runs.select("id", "version", F.xxhash64(*hashes).alias("key1"), F.xxhash64(F.lit(span), *hashes[::-1]).alias("key2"),
                     F.col("u0.at").alias("first"), F.col(f"u{span - 1}.at").alias("last")))
 
 
+def _reaching_runs(docs: DataFrame, span: int, min_chars: int) -> DataFrame:
+    """The shortest runs with enough parts and characters, from each part on and up to each part."""
+    @F.pandas_udf("key1 array<long>, key2 array<long>, start array<long>, stop array<long>")
+    def find(hashes: pd.Series, chars: pd.Series) -> pd.DataFrame:
+        rows = [_shortest_runs(h, n, span, min_chars) for h, n in zip(hashes, chars)]
+        return pd.DataFrame(rows, columns=["key1", "key2", "start", "stop"])
+
+    docs = docs.where(F.size("units") >= span).select("id", "version", F.col("units.at").alias("at"),
+                                                      find("units.h", "units.n").alias("runs"))
+    runs = docs.select("id", "version", "at", F.inline(F.arrays_zip("runs.key1", "runs.key2", "runs.start", "runs.stop")))
+    return runs.select("id", "version", "key1", "key2", F.get("at", F.col("start").cast("int")).alias("first"),
+                       F.get("at", F.col("stop").cast("int") - 1).alias("last"))
+
+
+def _shortest_runs(hashes: np.ndarray, chars: np.ndarray, span: int, min_chars: int) -> tuple:
+    """Two keys, the start and the end (exclusive) of each run, as arrays."""
+    size = len(chars)
+    total, at = np.concatenate([[0], np.cumsum(chars, dtype=np.int64)]), np.arange(size + 1)
+    stop = np.maximum(np.searchsorted(total, total + min_chars, side="left"), at + span)
+    start = np.minimum(np.searchsorted(total, total - min_chars, side="right") - 1, at - span)
+    # A run that is the shortest both ways is taken once.
+    runs = np.unique(np.concatenate([(at * (size + 1) + stop)[stop <= size], (start * (size + 1) + at)[start >= 0]]))
+    start, stop = runs // (size + 1), runs % (size + 1)
+    data = np.asarray(hashes, np.int64).tobytes()
+    keys = np.frombuffer(b"".join(hashlib.blake2b(data[8 * a:8 * b], digest_size=16).digest()
+                                  for a, b in zip(start.tolist(), stop.tolist())), np.int64)
+    return keys[::2], keys[1::2], start, stop
+
+
 def _later_runs(runs: DataFrame) -> DataFrame:
     """(id, version, first, last) of every run but the first with its content.
 

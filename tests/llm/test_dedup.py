@@ -65,6 +65,17 @@ def test_repeated_passage_goes_from_all_documents_but_the_first(spark):
     assert got[9][1] == got[10][1] == 0 and got[11] == (None, None)
 
 
+@pytest.mark.parametrize("passage", [
+    "A long sentence tells of the harbour and its many old boats. Another one tells of the people who mend the nets there.",
+    "".join(f" {w}!" for w in "up down left right in out over under near far here there now then soon late so on".split()).strip(),
+    "The boats come home in the evening with the tide and the wind. They rest. All is well."])
+def test_passages_of_long_and_of_short_sentences_go_whole(spark, passage):
+    rows = [(i, f"{own} starts this text in its very own way, as no other does. {passage} {own} ends it here, "
+                f"in words that are found in no other text.") for i, own in enumerate(["Ann", "Bob", "Cem"])]
+    got = result(dedup_sentences(frame(spark, rows)), "text")
+    assert got == {i: (text if i == 0 else text.replace(f" {passage}", ""),) for i, text in rows}
+
+
 @pytest.mark.parametrize("slot_size", [1, 4, 1_000])
 def test_exact_copies_match_brute_force(spark, slot_size):
     pick = random.Random(slot_size)
