@@ -1,7 +1,7 @@
 """Find personal data in texts, and the words that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are protected entities. Following
-information-theoretic sanitisation (Sánchez and Batet, "C-sanitized"), a word near an entity
+information-theoretic sanitisation (Sánchez and Batet, "C-sanitized"), a word beside an entity
 discloses it as far as knowing the word settles which entity is meant: the entity's
 information content less its pointwise mutual information with the word, which is
 ``-log2 p(entity | word)``, is what stays unknown. Both are estimated from the whole corpus.
@@ -20,7 +20,7 @@ from shopflow.llm.spans import blank_out, find_spans, of_kind
 from shopflow.session import checkpoint_root
 
 HINT_BITS, REVEAL_BITS = 1.0, 0.4
-MIN_CONTEXTS = 3  # different surroundings in which a word must stand by an entity
+MIN_CONTEXTS = 2  # different surroundings of an entity that a word must go with
 REACH = 60  # characters to either side of an entity that count as its surroundings
 BROADCAST_ROWS = 200_000
 
@@ -116,12 +116,20 @@ def _disclosing_words(texts: DataFrame, entities: DataFrame, min_contexts: int,
     """(id, version, hint, reveal): each document's disclosing words; None if there are none."""
     near = (entities.select("id", "version", F.inline("seen"))
             .select("id", "version", "entity", "context", F.explode("words").alias("word")))
-    pairs = (near.groupBy("entity", "word")
-             .agg(F.countDistinct("context").alias("contexts"), F.countDistinct(F.struct("id", "version")).alias("together"))
-             .where(F.col("contexts") >= min_contexts))
-    # A word near other entities in too many documents cannot disclose this one, however
+    seen = entities.select("id", "version", F.inline("seen"))
+    known = seen.groupBy("entity").agg(F.countDistinct("context").alias("n")).where(F.col("n") >= min_contexts)
+    beside = _words_beside(entities, known.select("entity"))
+    # Copies of a document show an entity in the same surroundings, and count as one sighting.
+    # A word that stands near the entity in enough surroundings may do so in one document.
+    close = (near.groupBy("entity", "word").agg(F.countDistinct("context").alias("close"))
+             .where(F.col("close") >= min_contexts))
+    pairs = (beside.groupBy("entity", "word")
+             .agg(F.countDistinct("contexts").alias("contexts"), F.count("*").alias("together"))
+             .join(close, ["entity", "word"], "left")
+             .where((F.col("contexts") >= min_contexts) | F.col("close").isNotNull()).drop("close"))
+    # A word beside other entities in too many documents cannot disclose this one, however
     # often it stands elsewhere: common words need not be counted over the corpus.
-    around = near.groupBy("word").agg(F.countDistinct(F.struct("id", "version")).alias("around"))
+    around = entities.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("around"))
     pairs = (pairs.join(around, "word").where(-F.log2(F.col("together") / F.col("around")) <= hint_bits)
              .drop("around").checkpoint())
     words = pairs.select("word").distinct()
@@ -136,8 +144,7 @@ def _disclosing_words(texts: DataFrame, entities: DataFrame, min_contexts: int,
     disclosing = (pairs.join(documents, "word").select("entity", "word", unknown.alias("unknown"))
                   .where(F.col("unknown") <= hint_bits))
     chosen = lambda condition: F.sort_array(F.collect_list(F.when(condition, F.col("word"))))
-    held = _words_beside(entities, disclosing.select("entity").distinct())
-    lists = (held.join(disclosing, ["entity", "word"])
+    lists = (beside.join(disclosing, ["entity", "word"])
              .groupBy("id", "version", "word").agg(F.min("unknown").alias("unknown"))
              .groupBy("id", "version").agg(chosen(F.col("unknown") > reveal_bits).alias("hint"),
                                            chosen(F.col("unknown") <= reveal_bits).alias("reveal")).checkpoint())
@@ -146,12 +153,13 @@ def _disclosing_words(texts: DataFrame, entities: DataFrame, min_contexts: int,
 
 
 def _words_beside(entities: DataFrame, chosen: DataFrame) -> DataFrame:
-    """(id, version, entity, word): all words of the documents that hold a ``chosen`` entity."""
-    held = (entities.select("id", "version", F.explode(F.array_distinct("seen.entity")).alias("entity"))
-            .join(chosen, "entity"))
+    """(id, version, entity, contexts, word): all words of the documents that hold a ``chosen``
+    entity; ``contexts`` is a hash of the entity's surroundings in the document."""
+    held = (entities.select("id", "version", F.inline("seen")).join(chosen, "entity").groupBy("id", "version", "entity")
+            .agg(F.xxhash64(F.sort_array(F.collect_set("context"))).alias("contexts")))
     texts = entities.select(F.col("id").alias("text_id"), F.col("version").alias("text_version"), "words")
     return (held.join(texts, F.col("id").eqNullSafe(F.col("text_id")) & (F.col("version") == F.col("text_version")))
-            .select("id", "version", "entity", F.explode("words").alias("word")))
+            .select("id", "version", "entity", "contexts", F.explode("words").alias("word")))
 
 
 def _any_of(words: Column) -> Column:
