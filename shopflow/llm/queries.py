@@ -1,10 +1,15 @@
-"""The corpus operators applied to the whole ``documents`` table of a folder.
+"""The corpus operators applied to the whole tables of a folder.
 
-Each function takes (spark, tables_dir) and returns one row per document.
+Each function takes (spark, tables_dir). Those over ``documents`` return one row per document,
+unless they say otherwise.
 """
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +23,11 @@ from shopflow.llm.quality_rules import judge_quality
 from shopflow.llm.secret_scan import find_secrets
 from shopflow.llm.sentence_dedup import dedup_sentences
 from shopflow.llm.simhash import near_duplicates
+from shopflow.llm.source_divergence import audit_sources
 from shopflow.llm.spans import count_kind, joined
+from shopflow.llm.token_files import read_token_files, write_token_files
+from shopflow.llm.whitening import fit_whitening, usable_vectors, whitened
+from shopflow.session import new_work_dir
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,3 +96,46 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its very text."""
     encoded = encode_texts(documents(spark, tables_dir).select("doc_id", "text"))
     return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "lossless")
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the corpus as binary token files and tell, from these files, what each document has there."""
+
+    @F.pandas_udf("long")
+    def checksum(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda i: zlib.crc32(np.asarray(i, "<u4").tobytes()))
+
+    folder = new_work_dir(spark, "token-files")
+    write_token_files(documents(spark, tables_dir), folder)
+    return read_token_files(spark, folder).select(
+        F.col("id").alias("doc_id"), "start", F.size("token_ids").cast("long").alias("n_tokens"),
+        checksum("token_ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's whitened components, one row each, from vectors of whole numbers.
+
+    ``deviation`` is the vector's exact squared distance from the mean times n squared; it is
+    null where it does not fit a long.
+    """
+    whole = F.transform("embedding", lambda c: (F.floor(c.cast("double") * 64) + 1_000_000).cast("long"))
+    vectors = (usable_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", "embedding"), "embedding")
+               .select("vec_id", whole.alias("x")))
+    model = fit_whitening(vectors, "x")
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    # One sum per dimension; the number of dimensions does not grow with the rows.
+    sums = vectors.select(F.posexplode("x")).groupBy("pos").agg(F.sum("col").alias("s")).orderBy("pos").collect()
+    apart = F.zip_with("x", F.array(*[F.lit(r["s"]) for r in sums]), lambda x, s: (x * model.n - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda a, d: (a + d * d).cast("decimal(38,0)"))
+    explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances])
+    return (vectors.select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode(whitened(F.col("x"), model)))
+            .select("vec_id", (F.col("pos") + 1).cast("int").alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                    F.col("col").alias("whitened"), F.get(explained, F.col("pos")).alias("explained"),
+                    F.lit(model.identity_error).alias("identity_error")))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the terms that set it apart."""
+    return audit_sources(documents(spark, tables_dir))
