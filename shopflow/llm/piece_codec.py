@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.frames import free_name
+from shopflow.llm.memo import WordMemo
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-MEMO_ENTRIES = 250_000  # encodings of single words that a Python worker remembers
-MEMO_CHARS = 64
+MOST_BORDERS = 500_000  # pairs of pieces that a Python worker remembers
+ROWS = 200  # texts whose ids are held at a time
 
 
 def encode_texts(docs: DataFrame, model: str | None = None, text_col: str = "text") -> DataFrame:
@@ -39,12 +40,14 @@ def encode_texts(docs: DataFrame, model: str | None = None, text_col: str = "tex
     """
 
     @F.pandas_udf("token_ids array<int>, lossless boolean")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        codec, rows = codec_of(model), []
-        for text in texts:
-            ids = None if text is None else codec.encode(text)
-            rows.append((ids, None if ids is None else codec.decode(ids) == text))
-        return pd.DataFrame(rows, columns=["token_ids", "lossless"])
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = codec_of(model)
+        for batch in batches:
+            for start in range(0, len(batch), ROWS):
+                texts = batch.iloc[start:start + ROWS]
+                ids = [None if t is None else codec.encode(t) for t in texts]
+                yield pd.DataFrame({"token_ids": ids, "lossless": [
+                    None if t is None else codec.decode(i.tolist()) == t for t, i in zip(texts, ids)]})
 
     docs = docs.drop("token_ids", "lossless")
     mark = free_name(docs, "encoded")
@@ -69,22 +72,6 @@ def codec_of(model: str | None) -> PieceCodec:
     return PieceCodec(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
 
 
-class Memo(dict):
-    """Encodings of single words with a space before them, as the bytes of their ids."""
-
-    def __init__(self, codec: PieceCodec):
-        super().__init__()
-        self.codec = codec
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.fromiter(self.codec.search(SPACE + word), np.int32).tobytes()
-        if len(word) <= MEMO_CHARS:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
 class PieceCodec:
     """Encodes as the model's own library does, and any text comes back whole.
 
@@ -106,7 +93,7 @@ class PieceCodec:
             self.bytes_of[i] = bytes([byte])
         # If no piece goes on past the end of a word, all paths meet at each space after one.
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.memo = Memo(self)
+        self.memo = WordMemo(lambda word: np.fromiter(self.search(SPACE + word), np.int32).tobytes())
         self.borders: dict[int, bool] = {}
         self.pieces = {i: p for p, i in self.ids.items()}
         # Finds the pieces that end at each position. A piece that the model never writes,
@@ -204,6 +191,8 @@ class PieceCodec:
                 bar, ties, a = made_a, False, self.halves[a][1]
             else:
                 bar, ties, b = made_b, True, self.halves[b][0]
+        if len(self.borders) >= MOST_BORDERS:
+            self.borders.clear()
         self.borders[left * len(self.bytes_of) + right] = holds
         return holds
 

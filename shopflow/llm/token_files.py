@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shopflow.llm.memo import WordMemo
 from shopflow.session import shuffle_partitions
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
-MEMO_ENTRIES, MEMO_CHARS = 200_000, 64  # encodings of single words that a Python worker remembers
 ROWS = 500  # documents whose ids are held at a time when reading
 
 
@@ -138,32 +138,24 @@ class _Replaced:
             os.replace(self.draft, self.path)
 
 
-class Encoder(dict):
-    """A tokenizer that gives ids as bytes; as a mapping, it holds those of single words.
+class Encoder:
+    """A tokenizer that gives ids as bytes.
 
     A vocabulary that writes nothing for white space encodes each word by itself, so a word
     seen before need not be encoded again. Others get the whole text at once.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         small = self.tokenizer.get_vocab_size() <= 1 << 16
         self.kind, self.suffix = ("<u2", "u16") if small else ("<u4", "u32")
         self.by_word = not self._ids(" \n ")
+        self.memo = WordMemo(self._ids)
 
     def encode(self, text: str) -> bytes:
         if not self.by_word:
             return self._ids(text)
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._ids(word)
-        if len(word) <= MEMO_CHARS:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[word] = ids
-        return ids
+        return b"".join(map(self.memo.__getitem__, text.replace("\n", " ").split(" ")))
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
