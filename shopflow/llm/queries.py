@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import zlib
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,16 +98,10 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the corpus as binary token files and tell, from these files, what each document has there."""
-
-    @F.pandas_udf("long")
-    def checksum(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: zlib.crc32(np.asarray(i, "<u4").tobytes()))
-
     folder = new_work_dir(spark, "token-files")
     write_token_files(documents(spark, tables_dir), folder)
-    return read_token_files(spark, folder).select(
-        F.col("id").alias("doc_id"), "start", F.size("token_ids").cast("long").alias("n_tokens"),
-        checksum("token_ids").alias("ids_crc32"))
+    checked = read_token_files(spark, folder, lambda ids: zlib.crc32(ids.astype("<u4").tobytes()), "long")
+    return checked.withColumnsRenamed({"id": "doc_id", "measured": "ids_crc32"})
 
 
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +122,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     apart = F.zip_with("x", F.array(*[F.lit(r["s"]) for r in sums]), lambda x, s: (x * model.n - s).cast("decimal(19,0)"))
     deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda a, d: (a + d * d).cast("decimal(38,0)"))
     explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances])
-    return (vectors.select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode(whitened(F.col("x"), model)))
+    return (vectors.select("vec_id", "x", deviation.try_cast("long").alias("deviation"))
+            .select("vec_id", "deviation", F.posexplode(whitened(F.col("x"), model)))
             .select("vec_id", (F.col("pos") + 1).cast("int").alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
                     F.col("col").alias("whitened"), F.get(explained, F.col("pos")).alias("explained"),
                     F.lit(model.identity_error).alias("identity_error")))

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.session import checkpoint_root, shuffle_partitions
+from shopflow.session import checkpoint_root
 
 MIN_DOCS = 30
 TOP = 50
@@ -29,6 +29,7 @@ SMOOTHING = 5
 # A-Z become lower case and every other ASCII character a space.
 LETTERS = bytes(b | 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 HELD = 200_000  # terms that a task counts before it hands them on
+SLICE = 4_000  # terms of a language that one task compares, about
 CELLS = 2_000_000  # sources x terms compared at a time
 COUNTS = "lang string, source string, term binary, times long, docs long"
 
@@ -61,7 +62,7 @@ def audit_sources(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP, tex
     groups = (named.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
               .na.fill(0, ["total", "terms", "lang_total"]).checkpoint())
     shares = (cells.join(groups, ["lang", "source"])
-              .select("lang", "source", "term", "times", "lang_times",
+              .select("lang", "source", "term", "times", "lang_times", "terms",
                       _share("times", "total").alias("p"), _share("lang_times", "lang_total").alias("q")))
     return _pairs(groups, shares).unionByName(_terms(shares, top))
 
@@ -107,12 +108,12 @@ def _pairs(groups: DataFrame, shares: DataFrame) -> DataFrame:
     The terms of a language are dealt into slices. A slice holds the shares of all sources as
     a matrix and gives one partial sum per pair, however many terms it has.
     """
-    slices = shuffle_partitions(groups.sparkSession)
+    last = F.floor(F.col("terms") / SLICE).cast("int")
     rest = _share("none", "total")  # the share of a term that a source does not use
     known = (groups.withColumn("none", F.lit(0)).where("terms > 0")
-             .select("lang", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"), "source",
+             .select("lang", F.explode(F.sequence(F.lit(0), last)).alias("slice"), "source",
                      F.lit(None).cast("binary").alias("term"), rest.cast("long").alias("p")))
-    used = shares.select("lang", F.pmod(F.xxhash64("term"), F.lit(slices)).cast("int").alias("slice"), "source", "term",
+    used = shares.select("lang", F.pmod(F.xxhash64("term"), last + 1).cast("int").alias("slice"), "source", "term",
                          F.col("p").cast("long").alias("p"))
     sums = (known.unionByName(used).groupBy("lang", "slice")
             .applyInPandas(_distances, "lang string, source string, item string, value long")

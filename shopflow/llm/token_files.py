@@ -14,8 +14,9 @@ document is read by two offsets and one slice, without reading what lies before
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
+from operator import itemgetter
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -30,7 +31,8 @@ from shopflow.session import shuffle_partitions
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
-ROWS = 500  # documents whose ids are held at a time when reading
+ROWS = 500  # documents whose ids are held at a time
+WORDS = 2_000  # new words that are encoded at a time
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = None, end_id: int = END_ID,
@@ -55,10 +57,12 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
         end = np.array([end_id], encoder.kind).tobytes()
         with _Replaced(_path(local, "tokens", shard, encoder.suffix)) as out:
             for batch in batches:
-                sizes = [out.write(encoder.encode(text or "") + end) // len(end) for text in batch["text"]]
-                yield pd.DataFrame({"id": batch["id"], "shard": shard, "suffix": encoder.suffix,
-                                    "place": np.arange(place, place + len(sizes)), "n_tokens": sizes})
-                place += len(sizes)
+                for start in range(0, len(batch), ROWS):
+                    rows = batch.iloc[start:start + ROWS]
+                    sizes = [out.write(ids + end) // len(end) for ids in encoder.encode([t or "" for t in rows["text"]])]
+                    yield pd.DataFrame({"id": rows["id"], "shard": shard, "suffix": encoder.suffix,
+                                        "place": np.arange(place, place + len(sizes)), "n_tokens": sizes})
+                    place += len(sizes)
 
     def index(documents: pd.DataFrame) -> pd.DataFrame:
         documents = documents.sort_values("place")
@@ -80,11 +84,16 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
     listed.join(bases, "shard").groupBy("shard").applyInPandas(index, "shard int").count()
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per document of the files in ``folder``: id, start, token_ids.
+def read_token_files(spark: SparkSession, folder: str, measure: Callable[[np.ndarray], object] | None = None,
+                     kind: str = "array<int>") -> DataFrame:
+    """One row per document of the files in ``folder``: id, start, n_tokens, token_ids.
 
-    ``start`` is the number of ids in the corpus before the document.
+    ``start`` is the number of ids in the corpus before the document. With ``measure``, the last
+    column is what that function makes of the ids, of Spark type ``kind``, and is called
+    ``measured``; the ids themselves are then not sent through Spark.
     """
+    name = "measured" if measure else "token_ids"
+    measure = measure or (lambda ids: ids.astype(np.int32))
     local = mounted(folder)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,13 +105,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     part = rows.iloc[at:at + ROWS]
                     place = part["place"].to_numpy()
                     cuts = np.stack([offsets[place], offsets[place + 1]], axis=1) - offsets[0]
-                    yield pd.DataFrame({"id": part["id"], "start": offsets[place],
-                                        "token_ids": [ids[a:b].astype(np.int32) for a, b in cuts]})
+                    yield pd.DataFrame({"id": part["id"], "start": offsets[place], "n_tokens": cuts[:, 1] - cuts[:, 0],
+                                        name: [measure(ids[a:b]) for a, b in cuts]})
 
     documents = spark.read.parquet(f"{folder}/documents")
-    kind = documents.schema["id"].dataType.simpleString()
+    id_kind = documents.schema["id"].dataType.simpleString()
     return (documents.select("id", "shard", "suffix", "place")
-            .mapInPandas(read, f"id {kind}, start long, token_ids array<int>"))
+            .mapInPandas(read, f"id {id_kind}, start long, n_tokens long, {name} {kind}"))
 
 
 def mounted(folder: str) -> str:
@@ -139,7 +148,7 @@ class _Replaced:
 
 
 class Encoder:
-    """A tokenizer that gives ids as bytes.
+    """A tokenizer that gives the ids of texts as bytes.
 
     A vocabulary that writes nothing for white space encodes each word by itself, so a word
     seen before need not be encoded again. Others get the whole text at once.
@@ -152,10 +161,22 @@ class Encoder:
         self.by_word = not self._ids(" \n ")
         self.memo = WordMemo(self._ids)
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
-            return self._ids(text)
-        return b"".join(map(self.memo.__getitem__, text.replace("\n", " ").split(" ")))
+            return [self._ids(t) for t in texts]
+        cut = [t.replace("\n", " ").split(" ") for t in texts]
+        new = [w for w in set().union(*cut) if w not in self.memo and w not in self.memo.older and len(w) <= self.memo.chars]
+        for start in range(0, len(new), WORDS):
+            self._learn(new[start:start + WORDS])
+        return [b"".join(map(self.memo.__getitem__, words)) for words in cut]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words side by side, which costs less than one by one, and cut the ids where words start."""
+        side_by_side = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        places = np.fromiter(map(itemgetter(0), side_by_side.offsets), np.int64, len(side_by_side))
+        ends = np.searchsorted(places, np.cumsum([len(w) + 1 for w in words])).tolist()
+        ids, size = np.array(side_by_side.ids, self.kind).tobytes(), int(self.kind[2:])
+        self.memo.learn({w: ids[a * size:b * size] for w, a, b in zip(words, [0, *ends], ends)})
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()

@@ -39,6 +39,7 @@ def recounted(rows, min_docs, top):
 def test_reports_match_a_recount(spark, monkeypatch, top, held, cells):
     monkeypatch.setattr(source_divergence, "HELD", held)
     monkeypatch.setattr(source_divergence, "CELLS", cells)
+    monkeypatch.setattr(source_divergence, "SLICE", max(7, cells))
     pick = random.Random(top)
     words = [f"{a}{b}" for a in ("Wa", "ö", "İx", "中") for b in "abcdefgh"]
     texts = [" ".join(pick.choices(words, range(1, len(words) + 1), k=pick.randint(0, 40))) + pick.choice(["", "!2", "\n", "\x7fa"]) for _ in range(120)]

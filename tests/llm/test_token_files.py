@@ -27,7 +27,7 @@ def test_files_hold_the_ids_of_all_documents_in_order(spark, scratch_dir, tokeni
     ids = pick.sample(range(-500, 5_000), len(texts))
     docs = spark.createDataFrame([(i, t, 1) for i, t in zip(ids, texts)], "doc_id long, text string, shard int")
     write_token_files(docs, f"file://{scratch_dir}/corpus", shards=7)
-    rows = read_token_files(spark, f"{scratch_dir}/corpus").orderBy("id").collect()
+    rows = read_token_files(spark, f"{scratch_dir}/corpus").select("id", "start", "token_ids").orderBy("id").collect()
     want, start = [], 0
     for i, text in sorted(zip(ids, texts)):
         want.append((i, start, own_ids(tokenizer, text)))
