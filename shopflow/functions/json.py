@@ -14,11 +14,12 @@ from pyspark.sql import Column, functions as F
 def parse(col: Column) -> Column:
     """Parse JSON text into a VARIANT; malformed text gives null.
 
-    The parser ignores what follows a complete value, so the text is parsed as the only
-    element of an array: anything after the value then makes it malformed.
+    The parser ignores what follows a complete value. So the text is parsed as the first of two
+    elements, the second a hash of the text: whatever else the text holds after its value, be
+    it a closing bracket, keeps the hash from standing there.
     """
-    only = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
-    return F.when(F.try_variant_get(only, "$[1]", "variant").isNull(), F.try_variant_get(only, "$[0]", "variant"))
+    both = F.try_parse_json(F.concat(F.lit("["), col, F.lit(","), F.xxhash64(col).cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "bigint") == F.xxhash64(col), F.try_variant_get(both, "$[0]", "variant"))
 
 
 # A number outside strings, after whatever stands between it and the last one.
