@@ -198,8 +198,17 @@ def product_names_from_html(pages: DataFrame, keep: list[str] | None = None) ->
         _name_batches, schema=f"{schema}, product_name string")
 
 
-def latest_fetch(pages: DataFrame) -> DataFrame:
-    """Each product's latest fetch (greatest fetched_at, then url)."""
-    pick = F.max_by(F.struct("url", "http_status", "html", "fetched_at"), F.struct("fetched_at", "url"))
-    return (pages.groupBy("product_id").agg(pick.alias("_p"))
-            .select("product_id", *[F.col(f"_p.{c}").alias(c) for c in ("url", "http_status", "html", "fetched_at")]))
+def latest_pages(pages: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` with http_status and html of their latest fetch (greatest fetched_at, then url).
+
+    ``pages`` is a table as read from files. The choice is made without the page text, which is
+    then read for the chosen rows alone, found by file and row number. Targets never fetched
+    are left out.
+    """
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    fetches = pages.select("product_id", F.struct("fetched_at", "url", place.alias("place")).alias("fetch"))
+    chosen = (fetches.join(targets.select("product_id").distinct(), "product_id", "left_semi")
+              .groupBy("product_id").agg(F.max("fetch").alias("fetch"))
+              .select("product_id", "fetch.place.file", "fetch.place.row"))
+    texts = pages.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"), "http_status", "html")
+    return targets.join(chosen, "product_id").join(texts, ["file", "row"]).drop("file", "row")

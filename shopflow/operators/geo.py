@@ -1,9 +1,9 @@
-"""IP geolocation as a distributed range join.
+"""IP geolocation as a distributed as-of merge.
 
-Each IPv4 range is exploded over the /16 blocks it touches (ranges are disjoint, so
-this adds at most 65,536 rows to the range count), and each address joins its
-block by equality before the inclusive ``between`` test. The join therefore plans
-as a hash or sort-merge equi-join instead of a nested loop.
+Addresses and the starts of ranges are sorted together within each /16 block, and the last
+range that has started is carried forward to the addresses after it. Ranges are disjoint, so
+that range is the only one that can hold the address. A block is read once, however many
+ranges it has. Ranges are repeated for each block they touch, which adds at most 65,536 rows.
 """
 
 from __future__ import annotations
@@ -20,13 +20,6 @@ def distinct_ips(events: DataFrame) -> DataFrame:
     return events.where(F.col("ip").isNotNull()).select("ip").distinct()
 
 
-def ranges_by_block(ranges: DataFrame) -> DataFrame:
-    """Each range once per /16 block it touches, keyed by ``block``."""
-    return ranges.select(
-        F.explode(F.sequence(F.shiftright("ip_from", 16), F.shiftright("ip_to", 16))).alias("block"),
-        "ip_from", "ip_to", *PLACE_OUT)
-
-
 def resolve_ips(candidates: DataFrame, ranges: DataFrame) -> DataFrame:
     """Every candidate with its range (null columns when unresolved) and a
     ``reason``: null when located, 'invalid' for text that is not a dotted IPv4
@@ -34,18 +27,19 @@ def resolve_ips(candidates: DataFrame, ranges: DataFrame) -> DataFrame:
     # Text that is no address gets one of many blocks that no range has, so that such rows
     # do not all meet in one task.
     nowhere = -1 - F.pmod(F.xxhash64("ip"), F.lit(65_536))
-    cand = candidates.select("ip", ipv4_to_long(F.col("ip")).alias("ip_num")).withColumn(
-        "block", F.coalesce(F.shiftright("ip_num", 16), nowhere))
-    blocks = ranges_by_block(ranges).alias("r")
-    joined = cand.alias("c").join(
-        blocks,
-        (F.col("c.block") == F.col("r.block"))
-        & F.col("c.ip_num").between(F.col("r.ip_from"), F.col("r.ip_to")),
-        "left")
-    reason = (F.when(F.col("c.ip_num").isNull(), F.lit("invalid"))
-              .when(F.col("r.ip_from").isNull(), F.lit("not_found")))
-    return joined.select(F.col("c.ip").alias("ip"), *[F.col(f"r.{c}").alias(c) for c in PLACE_OUT],
-                         reason.alias("reason"))
+    held = F.struct("ip_to", *PLACE_OUT)
+    starts = (ranges.withColumn("block", F.explode(F.sequence(F.shiftright("ip_from", 16), F.shiftright("ip_to", 16))))
+              .select("block", F.greatest("ip_from", F.shiftleft("block", 16)).alias("at"), held.alias("range")))
+    addresses = candidates.where("ip is not null").select("ip", ipv4_to_long(F.col("ip")).alias("at")).select(
+        F.coalesce(F.shiftright("at", 16), nowhere).alias("block"), "at", "ip")
+    # A range that starts at an address comes before it.
+    so_far = (Window.partitionBy("block").orderBy("at", F.col("ip").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    merged = (addresses.unionByName(starts, allowMissingColumns=True)
+              .withColumn("range", F.last("range", ignorenulls=True).over(so_far)).where("ip is not null"))
+    found = F.coalesce(F.col("range.ip_to") >= F.col("at"), F.lit(False))
+    reason = F.when(F.col("at").isNull(), "invalid").when(~found, "not_found")
+    return merged.select("ip", *[F.when(found, F.col(f"range.{c}")).alias(c) for c in PLACE_OUT], reason.alias("reason"))
 
 
 def located(resolved: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopflow.functions.calendar import utc_date, utc_date_of_epoch
 from shopflow.operators import behaviour, checkout, dimensions, facts, quality, staging
-from shopflow.plans.warehouse import Warehouse, build_warehouse as _build, model_path, write_model
+from shopflow.plans.warehouse import PARENTS, Warehouse, build_warehouse as _build, model_path, read_model, write_model
 from shopflow.session import new_work_dir
 from shopflow.sources import tables
 
@@ -201,8 +201,13 @@ def data_tests(spark, tables_dir):
     return _wh(spark, tables_dir).data_tests
 
 
-def check_relationships(spark, tables_dir):
-    return _wh(spark, tables_dir).check_relationships
+def check_relationships(spark, tables_dir, output_dir: str | None = None):
+    """Check the warehouse stored under ``output_dir``, of which it reads the keys alone; without
+    one, the models are built."""
+    if output_dir is None:
+        return _wh(spark, tables_dir).check_relationships
+    stored = lambda name: read_model(spark, model_path(output_dir, name))
+    return quality.check_relationships(stored("fact_sales_order_detail"), {k: (m, stored(m)) for k, m in PARENTS.items()})
 
 
 def fact_fanout_report(spark, tables_dir):

@@ -21,6 +21,9 @@ from shopflow.sources import tables
 STAGING = ["stg_checkout_lines", "stg_ip_location", "stg_products"]
 CORE = ["dim_customer", "dim_product", "dim_location", "dim_store", "dim_date", "fact_sales_order_detail"]
 MARTS = ["mart_revenue_summary", "mart_geographic_distribution", "mart_product_performance", "mart_time_trends"]
+# The fact's foreign keys and the models they point to.
+PARENTS = {"customer_key": "dim_customer", "product_key": "dim_product", "location_key": "dim_location",
+           "store_key": "dim_store", "date_key": "dim_date"}
 log = logging.getLogger(__name__)
 
 LAYERS = {**{m: "staging" for m in STAGING}, **{m: "core" for m in CORE}, **{m: "mart" for m in MARTS}}
@@ -162,13 +165,9 @@ class Warehouse:
 
     @cached_property
     def check_relationships(self) -> DataFrame:
-        return quality.check_relationships(self._keep(self.fact_sales_order_detail), {
-            "customer_key": ("dim_customer", self.dim_customer),
-            "product_key": ("dim_product", self.dim_product),
-            "location_key": ("dim_location", self.dim_location),
-            "store_key": ("dim_store", self.dim_store),
-            "date_key": ("dim_date", self.dim_date),
-        })
+        # Only the keys are kept of the fact.
+        keys = self._keep(self.fact_sales_order_detail.select(*PARENTS))
+        return quality.check_relationships(keys, {k: (m, getattr(self, m)) for k, m in PARENTS.items()})
 
     @cached_property
     def fact_fanout_report(self) -> DataFrame:

@@ -1,9 +1,10 @@
 import datetime as dt
 import os
 
+from shopflow.operators import catalog
 from shopflow.plans import enrichment, landing
 from shopflow.sources import tables
-from shopflow.sources.schemas import IP_LOCATION, PRODUCT_PAYLOADS, RAW_EVENTS
+from shopflow.sources.schemas import FETCHED_PAGES, IP_LOCATION, PRODUCT_PAYLOADS, RAW_EVENTS
 from shopflow.sources.writers import read_csv
 
 
@@ -58,3 +59,26 @@ def test_event_export_reads_back_as_the_table(spark, data_root, scratch_dir):
     assert (report.written_rows, report.failed_rows) == (source.count(), 0)
     back = spark.read.schema(RAW_EVENTS).json(os.path.join(scratch_dir, "raw_events", "events_x"))
     assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
+
+
+def test_row_counts_and_content_are_reconciled(spark, data_root, scratch_dir):
+    report = landing.reconcile_row_counts(spark, os.path.join(data_root, "sf0.001"), scratch_dir).collect()
+    assert [r.artifact for r in report] == ["product_catalog", "named_catalog", "ip_location_csv", "events_export"]
+    assert all(r.matched and r.rows_produced == r.rows_read_back > 0 for r in report)
+    made = spark.createDataFrame([("a", None), ("b", "x")], "k string, v string")
+    for back, same in (([("b", "x"), ("a", None)], True), ([("a", None), ("b", "y")], False), ([("a", ""), ("b", "x")], False),
+                       ([(None, "a"), ("b", "x")], False), ([("b", "x")], False)):
+        row = landing.reconciled(spark, {"t": (made, spark.createDataFrame(back, made.schema))}).first()
+        assert row.matched == same and row.rows_read_back == len(back)
+
+
+def test_the_latest_page_of_each_target_is_read(spark, scratch_dir):
+    day = dt.datetime(2020, 5, 1)
+    pages = [("1", "u1", 200, day, "old"), ("1", "u1", 200, day + dt.timedelta(1), "new"), ("1", "u0", 200, day + dt.timedelta(1), "other"),
+             ("2", "u2", None, day, None), ("3", "u3", 200, day, "not asked for"), (None, "u4", 200, day, "no product")]
+    spark.createDataFrame(pages, FETCHED_PAGES).repartition(3).write.parquet(f"{scratch_dir}/pages")
+    targets = spark.createDataFrame([("1", "ip"), ("2", "ip"), ("4", "ip")], "product_id string, ip string")
+    found = catalog.latest_pages(spark.read.parquet(f"{scratch_dir}/pages"), targets)
+    assert _sorted(found) == [("1", "ip", 200, "new"), ("2", "ip", None, None)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "html" in line]
