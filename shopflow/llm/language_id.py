@@ -58,7 +58,7 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
     decide, and with none every text is ``und``.
     """
     usable = (labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-              .where("lang is not null"))
+              .where("lang is not null").where(_has_letter(F.col("text"))))
     sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
     if len(languages) < 2:
@@ -71,7 +71,7 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
         return texts.map(_features)
 
     family = F.create_map(*[F.lit(x) for lang in languages for x in (lang, _family(lang))])
-    sample = (usable.where(drawn & _has_letter(F.col("text")))
+    sample = (usable.where(drawn)
               .select("lang", F.element_at(family, F.col("lang")).alias("family"),
                       array_to_vector(features("text")).alias("features")).persist())
     try:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import cache
 
 import numpy as np
@@ -27,13 +28,18 @@ SYMBOLS = b"#*$%&|<>"
 # First code points of script ranges beyond ASCII, in order, and the script from there on.
 SCRIPTS = ((0x80, "latin"), (0x370, "greek"), (0x400, "cyrillic"), (0x530, "other"), (0x590, "hebrew"),
            (0x600, "arabic"), (0x780, "other"), (0x900, "indic"), (0xE00, "thai"), (0xE80, "other"),
-           (0x1100, "hangul"), (0x1200, "other"), (0x1E00, "latin"), (0x1F00, "greek"), (0x2000, "other"),
-           (0x3040, "kana"), (0x3100, "other"), (0x3400, "han"), (0xA000, "other"), (0xAC00, "hangul"), (0xD7B0, "other"))
+           (0x1100, "hangul"), (0x1200, "other"), (0x1E00, "latin"), (0x1F00, "greek"), (0x2000, "symbols"),
+           (0x3040, "kana"), (0x3100, "other"), (0x3400, "han"), (0xA000, "other"), (0xAC00, "hangul"), (0xD7B0, "other"),
+           (0xE000, "symbols"), (0xF900, "han"), (0xFB00, "other"), (0x1F000, "symbols"), (0x20000, "han"), (0xE0000, "symbols"))
 # Per script: least and most characters per token, most byte-fallback share, least entropy in bits.
 BANDS = {"latin": (1.3, 8.0, 0.10, 3.0), "greek": (0.8, 6.0, 0.15, 3.0), "cyrillic": (1.0, 6.0, 0.15, 3.0),
          "hebrew": (0.6, 4.0, 0.30, 3.0), "arabic": (0.6, 4.0, 0.30, 3.0), "indic": (0.3, 4.0, 0.80, 3.0),
          "thai": (0.3, 4.0, 0.80, 3.0), "hangul": (0.3, 3.0, 0.80, 3.0), "kana": (0.4, 3.0, 0.60, 3.0),
-         "han": (0.4, 3.0, 0.60, 3.0), "other": (0.2, 8.0, 1.00, 3.0)}
+         "han": (0.4, 3.0, 0.60, 3.0), "symbols": (0.2, 8.0, 0.50, 3.0),
+         # Living scripts that the vocabulary writes as bytes: each byte may be a token.
+         "other": (0.2, 8.0, 1.00, 3.0)}
+# The split pattern goes back over a run of white space, so a very long one is cut up first.
+LONG_SPACE = re.compile(r"(\s{5000})")
 COLUMNS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
            "base_failed boolean, kept boolean, script string, chars_per_token double, byte_share double, entropy double")
 NAMES = [c.split()[0] for c in COLUMNS.split(", ")]
@@ -115,7 +121,8 @@ def _main_script(text: bytes) -> str:
 def _fit(text: bytes, chars: int, vocabulary: str | None) -> tuple[float, float, float]:
     """(characters per token, share of byte-fallback tokens, entropy of the tokens in bits)."""
     encoding, partial = _encoding(vocabulary)
-    ids = encoding.encode_to_numpy(text.decode(errors="replace"), disallowed_special=())
+    parts = filter(None, LONG_SPACE.split(text.decode(errors="replace")))
+    ids = np.concatenate([[], *(encoding.encode_to_numpy(part, disallowed_special=()) for part in parts)]).astype(np.int64)
     if not len(ids):
         return 0.0, 0.0, 0.0
     counts = np.bincount(ids, minlength=len(partial))

@@ -2,13 +2,13 @@
 
 Keys and passwords of a known form are reported wherever they stand. A long random-looking
 token, a user or client name, or an address proves nothing alone; each is reported only when
-complementary parts of a credential start within the same scope, a stretch of ``scope``
-characters to either side.
+complementary parts of a credential, which do not overlap it, start within the same scope, a
+stretch of ``scope`` characters to either side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.frames import identified
@@ -75,25 +75,28 @@ def _by_start(spans: Column) -> Column:
 
 
 def _linked(parts: DataFrame, scope: int) -> DataFrame:
-    """(id, version, linked): the weak spans that complementary parts surround.
+    """(id, version, linked): the weak spans with complementary parts beside them.
 
-    An interval join: positions fall into cells of ``scope`` characters, and a part can only
-    meet parts of its own or a neighbouring cell. A cell is joined as its first and last
-    start per role, so crowded cells make no more rows than sparse ones.
+    An interval join by merging: the starts and ends of a document's parts are sorted together.
+    Going forward, the last start among the parts that have ended says how near the closest part
+    before a span is; going backward, likewise for the parts after it. Parts that overlap a span
+    are neither, so a part is never its own complement, and crowded texts take linear work.
     """
     role = F.element_at(F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair]), F.col("kind"))
-    every = (parts.where(F.size("weak") > 0)
-             .select("id", "version", F.inline(F.concat("base", "weak")))
-             .withColumn("role", role).withColumn("cell", F.floor(F.col("start") / scope)))
-    extents = (every.groupBy("id", "version", "cell", "role")
-               .agg(F.min("start").alias("low"), F.max("start").alias("high"))
-               .select(F.col("id").alias("__id"), F.col("version").alias("__version"), F.col("role").alias("other"),
-                       "low", "high", F.explode(F.array(*[F.col("cell") + k for k in (-1, 0, 1)])).alias("near")))
-    near = (F.col("id").eqNullSafe(F.col("__id")) & (F.col("version") == F.col("__version"))
-            & (F.col("cell") == F.col("near")))
-    within = (F.col("low") <= F.col("start") + scope) & (F.col("high") >= F.col("start") - scope)
-    met = (every.where(~F.col("kind").isin(*BASE)).join(extents, near & within)
+    every = (parts.where(F.size("weak") > 0).select("id", "version", F.inline(F.concat("base", "weak"))).withColumn("role", role))
+    edges = every.select("*", F.inline(F.array(*[F.struct(F.lit(at_start).alias("opens"), F.col(c).alias("at"))
+                                                 for c, at_start in (("end", False), ("start", True))])))
+    document = Window.partitionBy("id", "version")
+    before = document.orderBy("at", "opens").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = document.orderBy(F.desc("at"), F.desc("opens")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    meets = {}
+    for r in ("identifier", "secret"):
+        of_role = lambda opens: F.when((F.col("role") == r) & (F.col("opens") == opens), F.col("start"))
+        near = F.when(F.col("opens"), F.max(of_role(False)).over(before) >= F.col("start") - scope).otherwise(
+            F.min(of_role(True)).over(after) <= F.col("start") + scope)
+        meets[r] = F.coalesce(near, F.lit(False)) | (F.col("role") == r)
+    met = (edges.select("*", *[m.alias(f"meets_{r}") for r, m in meets.items()]).where(~F.col("kind").isin(*BASE))
            .groupBy("id", "version", "rank", "kind", "start", "end")
-           .agg(*[F.max(F.col("other") == r).alias(r) for r in ("identifier", "secret")]))
+           .agg(*[F.max(f"meets_{r}").alias(r) for r in meets]))
     return (met.where("identifier and secret")
             .groupBy("id", "version").agg(F.collect_list(F.struct("rank", "kind", "start", "end")).alias("linked")))
