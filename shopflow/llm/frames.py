@@ -18,11 +18,14 @@ def identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def attach(docs: DataFrame, found: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
     """``docs`` plus a struct column ``name`` with the columns of ``found`` for the row's
-    document (null where there is none). ``found`` has one row per (id, version)."""
+    document (null where there is none). ``found`` has one row per (id, version), or per id if
+    it has no version."""
     of_id, of_version = (free_name(docs, n) for n in ("id_of", "version_of"))
-    facts = found.select(F.col("id").alias(of_id), F.col("version").alias(of_version),
+    single = "version" not in found.columns
+    facts = found.select(F.col("id").alias(of_id), (F.lit(None) if single else F.col("version")).alias(of_version),
                          F.struct(*[c for c in found.columns if c not in ("id", "version")]).alias(name))
-    same = docs[id_col].eqNullSafe(facts[of_id]) & (F.xxhash64(docs[text_col]) == facts[of_version])
+    same = docs[id_col].eqNullSafe(facts[of_id])
+    same = same if single else same & (F.xxhash64(docs[text_col]) == facts[of_version])
     return docs.join(facts, same, "left").drop(of_id, of_version)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.frames import attach, free_name, identified, with_text
+from shopflow.session import checkpoint_root
 
 BLANK = " \t\r\n\f\x0b"
 
@@ -26,7 +27,13 @@ def drop_later_runs(docs: DataFrame, parts: Column, glue: str, span: int, min_ch
     ``parts`` cuts the text column into parts that, joined with ``glue``, give it back. A run
     has ``span`` parts, and as many more as it takes to have ``min_chars`` characters.
     """
-    kept = _gaps(_later_runs(_runs(identified(docs, id_col, text_col), parts, text_col, span, min_chars)))
+    checkpoint_root(docs.sparkSession)
+    texts = identified(docs, id_col, text_col)
+    # Where no two texts share an id, the hash that tells them apart need not go through the shuffles.
+    alone = texts.groupBy("id").agg(F.min("version").alias("a"), F.max("version").alias("b")).where("a <> b").isEmpty()
+    texts = texts.withColumn("version", F.lit(0)) if alone else texts
+    kept = _gaps(_later_runs(_runs(texts, parts, text_col, span, min_chars)))
+    kept = kept.drop("version") if alone else kept
     mark, whole, rest = (free_name(docs, n) for n in ("kept_parts", "all_parts", "rest"))
     # Texts are cut a second time, but only those that lose something.
     both = attach(docs, kept, id_col, text_col, mark).withColumn(whole, F.when(F.col(mark).isNotNull(), parts))
@@ -41,7 +48,10 @@ def drop_later_runs(docs: DataFrame, parts: Column, glue: str, span: int, min_ch
 
 
 def _runs(docs: DataFrame, parts: Column, text_col: str, span: int, min_chars: int) -> DataFrame:
-    """One row per run: (id, version, key1, key2, first, last), positions counted in parts."""
+    """One row per run: (id, version, key1, key2, first, last), positions counted in parts.
+
+    The two keys are 96 bits of hash, enough to tell a million million runs apart.
+    """
     units = F.transform(parts, lambda p, i: F.struct(
         i.alias("at"), F.xxhash64(F.btrim(p, F.lit(BLANK))).alias("h"), F.length(F.btrim(p, F.lit(BLANK))).alias("n")))
     docs = docs.withColumnRenamed("text", text_col).select(
@@ -53,13 +63,14 @@ def _runs(docs: DataFrame, parts: Column, text_col: str, span: int, min_chars: i
     follow = [F.slice("units", k + 1, F.size("units") - (span - 1)).alias(f"u{k}") for k in range(span)]
     runs = docs.select("id", "version", F.inline(F.when(F.size("units") >= span, F.arrays_zip(*follow))))
     hashes = [F.col(f"u{k}.h") for k in range(span)]
-    return (runs.select("id", "version", F.xxhash64(*hashes).alias("key1"), F.xxhash64(F.lit(span), *hashes[::-1]).alias("key2"),
+    return (runs.select("id", "version", F.xxhash64(*hashes).alias("key1"), 
+                        F.shiftright(F.xxhash64(F.lit(span), *hashes[::-1]), 32).cast("int").alias("key2"),
                     F.col("u0.at").alias("first"), F.col(f"u{span - 1}.at").alias("last")))
 
 
 def _reaching_runs(docs: DataFrame, span: int, min_chars: int) -> DataFrame:
     """The shortest runs with enough parts and characters, from each part on and up to each part."""
-    @F.pandas_udf("key1 array<long>, key2 array<long>, start array<long>, stop array<long>")
+    @F.pandas_udf("key1 array<long>, key2 array<int>, start array<int>, stop array<int>")
     def find(hashes: pd.Series, chars: pd.Series) -> pd.DataFrame:
         rows = [_shortest_runs(h, n, span, min_chars) for h, n in zip(hashes, chars)]
         return pd.DataFrame(rows, columns=["key1", "key2", "start", "stop"])
@@ -67,8 +78,7 @@ def _reaching_runs(docs: DataFrame, span: int, min_chars: int) -> DataFrame:
     docs = docs.where(F.size("units") >= span).select("id", "version", F.col("units.at").alias("at"),
                                                       find("units.h", "units.n").alias("runs"))
     runs = docs.select("id", "version", "at", F.inline(F.arrays_zip("runs.key1", "runs.key2", "runs.start", "runs.stop")))
-    return runs.select("id", "version", "key1", "key2", F.get("at", F.col("start").cast("int")).alias("first"),
-                       F.get("at", F.col("stop").cast("int") - 1).alias("last"))
+    return runs.select("id", "version", "key1", "key2", F.get("at", "start").alias("first"), F.get("at", F.col("stop") - 1).alias("last"))
 
 
 def _shortest_runs(hashes: np.ndarray, chars: np.ndarray, span: int, min_chars: int) -> tuple:
@@ -83,7 +93,7 @@ def _shortest_runs(hashes: np.ndarray, chars: np.ndarray, span: int, min_chars:
     data = np.asarray(hashes, np.int64).tobytes()
     keys = np.frombuffer(b"".join(hashlib.blake2b(data[8 * a:8 * b], digest_size=16).digest()
                                   for a, b in zip(start.tolist(), stop.tolist())), np.int64)
-    return keys[::2], keys[1::2], start, stop
+    return keys[::2], (keys[1::2] >> 32).astype(np.int32), start.astype(np.int32), stop.astype(np.int32)
 
 
 def _later_runs(runs: DataFrame) -> DataFrame:
@@ -91,9 +101,11 @@ def _later_runs(runs: DataFrame) -> DataFrame:
 
     A run that overlaps its own first occurrence covers only what lies after that.
     """
+    # Written out, so that the join below is dealt anew: a run that occurs very often is then
+    # spread over several tasks.
     first = (runs.groupBy("key1", "key2")
              .agg(F.min(F.struct("id", "version", "first", "last")).alias("origin"), F.count("*").alias("times"))
-             .where("times > 1").drop("times"))
+             .where("times > 1").drop("times").checkpoint())
     here = F.col("id").eqNullSafe(F.col("origin.id")) & (F.col("version") == F.col("origin.version"))
     return (runs.join(first, ["key1", "key2"])
             .where(~(here & (F.col("first") == F.col("origin.first"))))

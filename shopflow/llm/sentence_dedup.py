@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopflow.llm.repeats import drop_later_runs
 
 SPAN = 2
-MIN_CHARS = 60
+MIN_CHARS = 120
 # A sentence ends at each stop or line end; white space alone is no sentence.
 SENTENCE_END = r"(?<=[.!?。！？\n])"
 

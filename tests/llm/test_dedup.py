@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import pytest
 import xxhash
@@ -56,13 +57,42 @@ def test_line_windows_on_odd_rows(spark):
     assert dedup_lines(frame(spark, [])).count() == 0
 
 
+def later_spans_removed(docs, span, min_chars):
+    """Sentences that stay, by looking at every shortest run of sentences that is long enough."""
+    runs, covered, cut = set(), set(), {i: re.split(r"(?<=[.!?\n])", text) for i, text in docs.items()}
+    for i, sentences in cut.items():
+        real = [(k, s.strip()) for k, s in enumerate(sentences) if s.strip()]
+        enough = lambda a, b: b - a >= span and sum(len(s) for _, s in real[a:b]) >= min_chars
+        ends = range(len(real) + 1)
+        for a, b in [(a, b) for a in ends for b in ends[a:] if enough(a, b)]:
+            if not (enough(a, b - 1) and enough(a + 1, b)):
+                runs.add((i, real[a][0], real[b - 1][0], tuple(s for _, s in real[a:b])))
+    first = {}
+    for i, start, end, run in sorted(runs):
+        if run not in first:
+            first[run] = (i, start, end)
+        elif i != first[run][0] or start != first[run][1]:
+            covered |= {(i, p) for p in range(max(start, first[run][2] + 1) if i == first[run][0] else start, end + 1)}
+    return {i: "".join(s for k, s in enumerate(sentences) if (i, k) not in covered) for i, sentences in cut.items()}
+
+
+@pytest.mark.parametrize("shared_ids", [False, True])
+def test_sentence_spans_match_brute_force(spark, shared_ids):
+    pick = random.Random(9)
+    docs = {i: "".join(pick.choice(["Aa.", " Bb bb!", "\n", " Cc cc cc cc?", " d."]) for _ in range(pick.randint(1, 20))) for i in range(50)}
+    other = [(99, "Two texts share this id."), (99, "This is the other one.")] if shared_ids else []
+    got = result(dedup_sentences(frame(spark, list(docs.items()) + other), span=2, min_chars=12).where("doc_id < 99"), "text")
+    assert {i: t for i, (t,) in got.items()} == later_spans_removed(docs, 2, 12)
+
+
 def test_repeated_passage_goes_from_all_documents_but_the_first(spark):
-    passage = "The quick brown fox jumps over it. A lazy dog sleeps in the warm sun. Nobody wakes it up today! So it goes on."
-    rows = [(i, f"Own start {i}. {passage} Own end {i}.") for i in range(4)] + [(9, "Yes. No. Yes."), (10, "Yes. No. Yes."), (11, None)]
+    passage = "The quick brown fox jumps over it. A lazy dog sleeps in the warm sun. Nobody wakes it up today! So it goes on and on, all day long."
+    rows = [(i, f"Own start {i}. {passage} Own end {i}.") for i in range(4)] + [(9, "Yes. No. Yes."), (10, "Yes. No. Yes."), (11, None), (11, ""), (12, "x. " * 50_000)]
     got = result(dedup_sentences(frame(spark, rows)), "text", "n_removed")
     assert got[0] == (rows[0][1], 0)
     assert [got[i][0] for i in (1, 2, 3)] == [f"Own start {i}. Own end {i}." for i in (1, 2, 3)]
-    assert got[9][1] == got[10][1] == 0 and got[11] == (None, None)
+    assert got[9][1] == got[10][1] == 0 and got[12][1] > 49_000
+    assert dedup_sentences(frame(spark, [])).count() == 0
 
 
 @pytest.mark.parametrize("passage", [
@@ -72,7 +102,7 @@ def test_repeated_passage_goes_from_all_documents_but_the_first(spark):
 def test_passages_of_long_and_of_short_sentences_go_whole(spark, passage):
     rows = [(i, f"{own} starts this text in its very own way, as no other does. {passage} {own} ends it here, "
                 f"in words that are found in no other text.") for i, own in enumerate(["Ann", "Bob", "Cem"])]
-    got = result(dedup_sentences(frame(spark, rows)), "text")
+    got = result(dedup_sentences(frame(spark, rows), min_chars=60), "text")
     assert got == {i: (text if i == 0 else text.replace(f" {passage}", ""),) for i, text in rows}
 
 
