@@ -3,7 +3,7 @@
 Five stages, each written as Parquet and read again, so that a stopped run has lost one
 stage at most and a lost executor recomputes one stage's tasks:
 
-1. language ID drops documents without a recognisable language;
+1. language ID drops documents without a recognisable language, and names that of unlabelled ones;
 2. line dedup takes out line blocks that other documents hold;
 3. near-dedup keeps one document of each group of near-copies;
 4. mixing puts the documents in an order that follows target weights of their sources;
@@ -27,9 +27,12 @@ from shopflow.session import new_work_dir, shuffle_partitions
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is null or has no letter, so that no language can be told."""
-    model = fit_languages(docs.where(~held_out()))
-    return predict_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Drop documents whose text is null or has no letter, so that no language can be told.
+
+    Documents without a language get the predicted one.
+    """
+    seen = predict_languages(docs, fit_languages(docs.where(~held_out()))).where(F.col("lang_pred") != UNKNOWN)
+    return seen.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,14 +46,19 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in mixed order, over the files and within each."""
+    """Put the documents in mixed order: over the numbered files, and by row within each."""
     return (mix_sources(docs).repartitionByRange(shuffle_partitions(spark), "mix_position")
             .sortWithinPartitions("mix_position").select(docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, source, token_ids, n_tokens), in the order of the mix."""
-    return encode_texts(docs).select("doc_id", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
+    """(doc_id, source, mix_order, token_ids, n_tokens); ``mix_order`` rises in the order of the mix.
+
+    ``docs`` is read from the files of the mix, whose numbers and rows hold that order.
+    """
+    file = F.regexp_extract("_metadata.file_name", r"part-([0-9]+)", 1).cast("long")
+    placed = docs.select("doc_id", "source", "text", (file * (1 << 40) + F.col("_metadata.row_index")).alias("mix_order"))
+    return encode_texts(placed).select("doc_id", "source", "mix_order", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
 
 
 STAGES = [
