@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BATCH_ROWS = 1_000
+
 
 def identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, version, text): the id and a text hash, which together name a row's document.
@@ -29,6 +31,16 @@ def attach(docs: DataFrame, found: DataFrame, id_col: str, text_col: str, name:
     return docs.join(facts, same, "left").drop(of_id, of_version)
 
 
+def texts_in_small_batches(docs: DataFrame) -> None:
+    """Let Spark send at most ``BATCH_ROWS`` rows at a time to Python workers in this session.
+
+    Texts can be long, and a worker holds a batch several times over.
+    """
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, str(BATCH_ROWS))
+
+
 def free_name(docs: DataFrame, base: str) -> str:
     """A column name that ``docs`` does not have yet, in any letter case."""
     taken = {c.lower() for c in docs.columns}

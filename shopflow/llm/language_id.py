@@ -17,6 +17,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.llm.frames import texts_in_small_batches
+
 BUCKETS = 4_096
 SAMPLE_PER_LANGUAGE = 600
 UNKNOWN = "und"
@@ -95,6 +97,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([(UNKNOWN, 0.0) if t is None else model.predict(t) for t in texts], columns=["lang", "score"])
 
+    texts_in_small_batches(docs)
     docs = docs.drop("lang_pred", "score")
     # Texts without letters are not worth sending to Python.
     seen = predict(F.when(_has_letter(F.col(text_col)), F.col(text_col)))

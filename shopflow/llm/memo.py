@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-ENTRIES = 200_000
+ENTRIES = 120_000
 CHARS = 64
 
 

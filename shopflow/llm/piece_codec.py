@@ -22,12 +22,12 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.frames import free_name
+from shopflow.llm.frames import free_name, texts_in_small_batches
 from shopflow.llm.memo import WordMemo
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-MOST_BORDERS = 500_000  # pairs of pieces that a Python worker remembers
+MOST_BORDERS = 250_000  # pairs of pieces that a Python worker remembers
 ROWS = 200  # texts whose ids are held at a time
 
 
@@ -49,6 +49,7 @@ def encode_texts(docs: DataFrame, model: str | None = None, text_col: str = "tex
                 yield pd.DataFrame({"token_ids": ids, "lossless": [
                     None if t is None else codec.decode(i.tolist()) == t for t, i in zip(texts, ids)]})
 
+    texts_in_small_batches(docs)
     docs = docs.drop("token_ids", "lossless")
     mark = free_name(docs, "encoded")
     return docs.withColumn(mark, encode(text_col)).select("*", f"{mark}.*").drop(mark)

@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.frames import free_name
+from shopflow.llm.frames import free_name, texts_in_small_batches
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How a text is cut before its pieces are encoded: contractions, words, numbers, marks, space.
@@ -60,6 +60,7 @@ def judge_quality(docs: DataFrame, vocabulary: str | None = None, text_col: str
         rows = [_judged(t or b"", vocabulary) for t in texts]
         return pd.DataFrame(rows, columns=NAMES)
 
+    texts_in_small_batches(docs)
     docs = docs.drop(*NAMES)
     mark = free_name(docs, "quality")
     return docs.withColumn(mark, judge(F.col(text_col).cast("binary"))).select("*", f"{mark}.*").drop(mark)

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.llm.frames import attach, free_name, identified, with_text
+from shopflow.llm.frames import attach, free_name, identified, texts_in_small_batches, with_text
 from shopflow.session import checkpoint_root
 
 BLANK = " \t\r\n\f\x0b"
@@ -54,7 +54,7 @@ def _runs(docs: DataFrame, parts: Column, text_col: str, span: int, min_chars: i
     """
     units = F.transform(parts, lambda p, i: F.struct(
         i.alias("at"), F.xxhash64(F.btrim(p, F.lit(BLANK))).alias("h"), F.length(F.btrim(p, F.lit(BLANK))).alias("n")))
-    docs = docs.withColumnRenamed("text", text_col).select(
+    docs = docs.where("text is not null").withColumnRenamed("text", text_col).select(
         "id", "version", F.filter(units, lambda u: u["n"] > 0).alias("units"))
     if min_chars > span:
         return _reaching_runs(docs, span, min_chars)
@@ -75,8 +75,9 @@ def _reaching_runs(docs: DataFrame, span: int, min_chars: int) -> DataFrame:
         rows = [_shortest_runs(h, n, span, min_chars) for h, n in zip(hashes, chars)]
         return pd.DataFrame(rows, columns=["key1", "key2", "start", "stop"])
 
-    docs = docs.where(F.size("units") >= span).select("id", "version", F.col("units.at").alias("at"),
-                                                      find("units.h", "units.n").alias("runs"))
+    # Documents with too few parts are sent too: a filter here would cut all texts twice.
+    texts_in_small_batches(docs)
+    docs = docs.select("id", "version", F.col("units.at").alias("at"), find("units.h", "units.n").alias("runs"))
     runs = docs.select("id", "version", "at", F.inline(F.arrays_zip("runs.key1", "runs.key2", "runs.start", "runs.stop")))
     return runs.select("id", "version", "key1", "key2", F.get("at", "start").alias("first"), F.get("at", F.col("stop") - 1).alias("last"))
 

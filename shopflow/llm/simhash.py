@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.llm.frames import free_name
+from shopflow.llm.frames import free_name, texts_in_small_batches
 from shopflow.operators.components import connected_components
 from shopflow.session import checkpoint_root
 
@@ -37,6 +37,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     if max_bits < 0 or max_bits % 2:
         raise ValueError("max_bits must be an even number, 0 or more")
     checkpoint_root(docs.sparkSession)
+    texts_in_small_batches(docs)
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:

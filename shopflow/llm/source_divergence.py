@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.llm.frames import texts_in_small_batches
 from shopflow.session import checkpoint_root
 
 MIN_DOCS = 30
@@ -50,6 +51,7 @@ def audit_sources(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP, tex
     count each time. Other columns are not looked at, and an empty table gives no rows.
     """
     checkpoint_root(docs.sparkSession)
+    texts_in_small_batches(docs)
     named = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in (
         (lang_col, "lang"), (source_col, "source"), (text_col, "text"))])
     counts = (named.withColumn("text", F.col("text").cast("binary")).mapInPandas(_count_terms, COUNTS)

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shopflow.llm.frames import texts_in_small_batches
 from shopflow.llm.memo import WordMemo
 from shopflow.session import shuffle_partitions
 
@@ -51,6 +52,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
     writes the same ids, so lost executors and doubled tasks leave no half-written file.
     """
     spark, local = docs.sparkSession, mounted(folder)
+    texts_in_small_batches(docs)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, shard, place = _encoder(vocabulary), TaskContext.get().partitionId(), 0
