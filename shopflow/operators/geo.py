@@ -27,19 +27,21 @@ def resolve_ips(candidates: DataFrame, ranges: DataFrame) -> DataFrame:
     # Text that is no address gets one of many blocks that no range has, so that such rows
     # do not all meet in one task.
     nowhere = -1 - F.pmod(F.xxhash64("ip"), F.lit(65_536))
-    held = F.struct("ip_to", *PLACE_OUT)
+    # Each column is wrapped, so that a null one is carried forward too, and columns that
+    # the caller does not use are not read.
+    held = ["ip_to", *PLACE_OUT]
     starts = (ranges.withColumn("block", F.explode(F.sequence(F.shiftright("ip_from", 16), F.shiftright("ip_to", 16))))
-              .select("block", F.greatest("ip_from", F.shiftleft("block", 16)).alias("at"), held.alias("range")))
+              .select("block", F.greatest("ip_from", F.shiftleft("block", 16)).alias("at"), *[F.struct(c).alias(c) for c in held]))
     addresses = candidates.where("ip is not null").select("ip", ipv4_to_long(F.col("ip")).alias("at")).select(
         F.coalesce(F.shiftright("at", 16), nowhere).alias("block"), "at", "ip")
     # A range that starts at an address comes before it.
     so_far = (Window.partitionBy("block").orderBy("at", F.col("ip").isNotNull())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    merged = (addresses.unionByName(starts, allowMissingColumns=True)
-              .withColumn("range", F.last("range", ignorenulls=True).over(so_far)).where("ip is not null"))
-    found = F.coalesce(F.col("range.ip_to") >= F.col("at"), F.lit(False))
+    merged = addresses.unionByName(starts, allowMissingColumns=True).select(
+        "ip", "at", *[F.last(c, ignorenulls=True).over(so_far)[c].alias(c) for c in held]).where("ip is not null")
+    found = F.coalesce(F.col("ip_to") >= F.col("at"), F.lit(False))
     reason = F.when(F.col("at").isNull(), "invalid").when(~found, "not_found")
-    return merged.select("ip", *[F.when(found, F.col(f"range.{c}")).alias(c) for c in PLACE_OUT], reason.alias("reason"))
+    return merged.select("ip", *[F.when(found, F.col(c)).alias(c) for c in PLACE_OUT], reason.alias("reason"))
 
 
 def located(resolved: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def test_checkout_filter_and_columns_reach_the_scan(spark, d):
     assert "user_agent" not in text.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_geolocation_joins_on_the_block(spark, d):
+def test_geolocation_merges_within_blocks(spark, d):
     text = plan(enrichment.geolocation_coverage(spark, d))
-    assert "HashJoin" in text or "SortMergeJoin" in text
+    assert "hashpartitioning(block" in text and "Join" not in text and "CartesianProduct" not in text
     assert "ReadSchema: struct<ip_from:bigint,ip_to:bigint>" in text
