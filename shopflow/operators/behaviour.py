@@ -22,7 +22,7 @@ SELECT = ("select_product_option", "select_product_option_quality")
 ADD = "add_to_cart_action"
 
 
-def _order_id() -> Column:
+def order_id_of_checkout() -> Column:
     """The cleaned order id of a checkout event that carries a cart; null for any other event."""
     return F.when((F.col("collection") == CHECKOUT) & F.col("cart_products").isNotNull(),
                   clean_order_id(F.col("order_id")))
@@ -36,7 +36,7 @@ def _product() -> Column:
 def store_conversion_daily(events: DataFrame) -> DataFrame:
     """Visiting devices, orders and orders per visitor of each store and UTC day."""
     return (events.groupBy(utc_date_of_epoch(F.col("time_stamp")).alias("event_date"), "store_id")
-            .agg(F.countDistinct("device_id").alias("visitors"), F.countDistinct(_order_id()).alias("orders"))
+            .agg(F.countDistinct("device_id").alias("visitors"), F.countDistinct(order_id_of_checkout()).alias("orders"))
             .withColumn("conversion_rate", F.when(F.col("visitors") > 0, F.col("orders") / F.col("visitors"))))
 
 
@@ -69,7 +69,7 @@ def sessionize_events(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     hour = Window.partitionBy("device_id", "hour").orderBy("first.at", "first.id")
     marked = (events.where("device_id is not null")
               .select("device_id", F.floor(F.col("time_stamp") / 3600).alias("hour"), at.alias("first"),
-                      (F.col("collection") == VIEW).alias("view"), _order_id().alias("order_id"))
+                      (F.col("collection") == VIEW).alias("view"), order_id_of_checkout().alias("order_id"))
               .withColumn("previous", F.lag("first").over(hour))
               .where("previous is null or previous.id <> first.id")
               .withColumn("piece", F.count_if(F.col("first.at") - F.col("previous.at") > gap).over(

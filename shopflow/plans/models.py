@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopflow.functions.calendar import utc_date, utc_date_of_epoch
-from shopflow.operators import behaviour, checkout, dimensions, facts, quality, staging
+from shopflow.operators import behaviour, checkout, dimensions, facts, quality, staging, visitors
 from shopflow.plans.warehouse import PARENTS, Warehouse, build_warehouse as _build, model_path, read_model, write_model
 from shopflow.session import new_work_dir
 from shopflow.sources import tables
@@ -196,6 +196,18 @@ def link_customer_devices(spark, tables_dir):
     return behaviour.link_customer_devices(_events(spark, tables_dir))
 
 
+def customer_retention_weekly(spark, tables_dir):
+    return visitors.customer_retention_weekly(_events(spark, tables_dir), link_customer_devices(spark, tables_dir))
+
+
+def recommendation_effect(spark, tables_dir):
+    return visitors.recommendation_effect(_events(spark, tables_dir))
+
+
+def option_demand(spark, tables_dir):
+    return visitors.option_demand(_events(spark, tables_dir), stg_checkout_lines(spark, tables_dir))
+
+
 # checks and reports
 def data_tests(spark, tables_dir):
     return _wh(spark, tables_dir).data_tests
