@@ -26,12 +26,8 @@ class WordMemo(dict):
             found = self.encode(word)
             if len(word) > self.chars:
                 return found
-        self.learn({word: found})
-        return found
-
-    def learn(self, found: dict[str, bytes]) -> None:
-        """Remember words that were encoded elsewhere."""
-        if len(self) + len(found) > self.entries:
+        if len(self) >= self.entries:
             self.older = self.copy()
             self.clear()
-        self.update(found)
+        self[word] = found
+        return found

@@ -13,10 +13,12 @@ document is read by two offsets and one slice, without reading what lies before
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import string
 from collections.abc import Callable, Iterator
 from functools import cache
-from operator import itemgetter
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -25,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shopflow.llm.frames import texts_in_small_batches
 from shopflow.llm.memo import WordMemo
@@ -33,7 +36,23 @@ from shopflow.session import shuffle_partitions
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 ROWS = 500  # documents whose ids are held at a time
-WORDS = 2_000  # new words that are encoded at a time
+WORDS = 200_000  # words, and pieces of words, that are surely remembered
+
+# How a vocabulary folds text and cuts it into the pieces that it merges on their own.
+CUTTING = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+}
+# Latin and Cyrillic letters that folding turns into one letter, whatever stands beside them.
+LETTERS = "".join(c for c in map(chr, [*range(0x80), *range(0xC0, 0x180), *range(0x400, 0x530)]) if c.isalpha() and len(c.lower()) == 1)
+PLAIN = LETTERS + "0123456789" + string.punctuation
+PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^{LETTERS}0-9]+").findall
+# Merges work on one printable character for each byte.
+BYTE_LETTERS = {ord(c): ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0] for c in LETTERS}
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = None, end_id: int = END_ID,
@@ -154,6 +173,11 @@ class Encoder:
 
     A vocabulary that writes nothing for white space encodes each word by itself, so a word
     seen before need not be encoded again. Others get the whole text at once.
+
+    Where the vocabulary folds and cuts words in the way of ``CUTTING``, new words of plain
+    characters are cut here, and pieces seen before ("word" of "Word," and "(word)") are known
+    too: only new pieces go to the vocabulary's merges. Words with any other character go to
+    the tokenizer whole.
     """
 
     def __init__(self, path: str):
@@ -161,24 +185,28 @@ class Encoder:
         small = self.tokenizer.get_vocab_size() <= 1 << 16
         self.kind, self.suffix = ("<u2", "u16") if small else ("<u4", "u32")
         self.by_word = not self._ids(" \n ")
-        self.memo = WordMemo(self._ids)
+        settings = json.loads(self.tokenizer.to_str())
+        cuts = self.by_word and {k: settings[k] for k in CUTTING} == CUTTING
+        # A special token may stand inside a word; none of its first characters is plain.
+        special = {t.content[0] for t in self.tokenizer.get_added_tokens_decoder().values()}
+        self.plain = re.compile(f"[{re.escape(''.join(c for c in PLAIN if c not in special))}]+").fullmatch
+        self.merges = self.tokenizer.model.tokenize
+        self.pieces = WordMemo(self._piece, WORDS)
+        self.memo = WordMemo(self._word if cuts else self._ids, WORDS)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return [self._ids(t) for t in texts]
-        cut = [t.replace("\n", " ").split(" ") for t in texts]
-        new = [w for w in set().union(*cut) if w not in self.memo and w not in self.memo.older and len(w) <= self.memo.chars]
-        for start in range(0, len(new), WORDS):
-            self._learn(new[start:start + WORDS])
-        return [b"".join(map(self.memo.__getitem__, words)) for words in cut]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words side by side, which costs less than one by one, and cut the ids where words start."""
-        side_by_side = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        places = np.fromiter(map(itemgetter(0), side_by_side.offsets), np.int64, len(side_by_side))
-        ends = np.searchsorted(places, np.cumsum([len(w) + 1 for w in words])).tolist()
-        ids, size = np.array(side_by_side.ids, self.kind).tobytes(), int(self.kind[2:])
-        self.memo.learn({w: ids[a * size:b * size] for w, a, b in zip(words, [0, *ends], ends)})
+        return [b"".join(map(self.memo.__getitem__, t.replace("\n", " ").split(" "))) for t in texts]
+
+    def _word(self, word: str) -> bytes:
+        if self.plain(word):
+            return b"".join(map(self.pieces.__getitem__, PIECES(word.lower())))
+        return self._ids(word)
+
+    def _piece(self, piece: str) -> bytes:
+        tokens = self.merges(piece if piece.isascii() else piece.translate(BYTE_LETTERS))
+        return np.array([t.id for t in tokens], self.kind).tobytes()
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()

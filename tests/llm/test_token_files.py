@@ -2,13 +2,14 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopflow.llm.token_files import END_ID, VOCABULARY, Encoder, mounted, read_token_files, write_token_files
+from shopflow.llm.token_files import END_ID, PLAIN, VOCABULARY, Encoder, mounted, read_token_files, write_token_files
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +60,26 @@ def test_other_vocabularies_see_the_whole_text(spark, scratch_dir):
     assert ids == Tokenizer.from_file(path).encode(text).ids + [50_256] and not Encoder(path).by_word
 
 
+def test_pieces_of_words_are_merged_once(tokenizer):
+    encoder, merged, whole = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)), [], []
+    merge, ids = encoder.merges, encoder._ids
+    encoder.merges = lambda piece: merged.append(piece) or merge(piece)
+    encoder._ids = lambda text: whole.append(text) or ids(text)
+    text = "Naïve, (naïve) NAÏVE's naïve-naïve? 'naïve'\nnaïve"
+    assert encoder.encode([text, text]) == [ids(text)] * 2
+    assert len(merged) == len(set(merged)) == len(set(re.findall(r"'s|\w+|[^\w\s]+", text.lower()))) and not whole
+
+
+def test_words_cut_here_have_the_ids_of_the_tokenizer():
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    pick = random.Random(2)
+    # Made-up words: every plain character in each place, and mixed with others that need the whole word.
+    odd = ["<|endoftext|>", "<", "İ", "Σ", "ς", "\u0308", "\u0331", "²", "½", "ª", "’", "\u00a0", "\u0085", "\t", "中", "😀", "'S", "'ll", "..."]
+    words = [w for c in PLAIN for w in (c, f"a{c}", f"{c}b", f"A{c}B{c}{c}")]
+    words += ["".join(pick.choice(pick.choice([PLAIN, "'strevmld", odd])) for _ in range(pick.randint(1, 12))) for _ in range(20_000)]
+    assert encoder.encode(words) == [encoder._ids(w) for w in words]
+
+
 def test_files_need_a_mounted_folder():
     assert mounted("file:///a%20b/c") == "/a b/c"
     with pytest.raises(ValueError):
