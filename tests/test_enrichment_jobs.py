@@ -5,7 +5,7 @@ from shopflow.operators import catalog
 from shopflow.plans import enrichment, landing
 from shopflow.sources import tables
 from shopflow.sources.schemas import FETCHED_PAGES, IP_LOCATION, PRODUCT_PAYLOADS, RAW_EVENTS
-from shopflow.sources.writers import read_csv
+from shopflow.sources.writers import content, read_csv, write_jsonl, write_with_content
 
 
 def _sorted(df):
@@ -72,6 +72,27 @@ def test_row_counts_and_content_are_reconciled(spark, data_root, scratch_dir):
         assert row.matched == same and row.rows_read_back == len(back)
 
 
+def test_content_is_taken_by_the_write_itself(spark, scratch_dir):
+    schema = "k string, v string"
+    for i, rows in enumerate(([("a", None), ("b", "x"), ("b", "x"), (None, None), ("", " ")], [])):
+        made = spark.createDataFrame(rows, schema).repartition(2)
+        spark.sparkContext.setJobGroup(f"writes-{i}", "")
+        taken = write_with_content(write_jsonl, made, f"{scratch_dir}/{i}")
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"writes-{i}"))
+        write_jsonl(made, f"{scratch_dir}/{i}-alone")
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"writes-{i}")) == 2 * jobs
+        assert taken == content(made) == content(spark.read.schema(schema).json(f"{scratch_dir}/{i}"))
+
+
+def test_artifacts_are_compared_without_reading_what_was_produced_again(spark, data_root, scratch_dir, monkeypatch):
+    passes = []
+    for module in (enrichment, landing):
+        monkeypatch.setattr(module, "content", lambda df: passes.append(df.inputFiles()[0]) or content(df))
+    assert all(r.matched for r in landing.reconcile_row_counts(spark, os.path.join(data_root, "sf0.001"), scratch_dir).collect())
+    read = [os.path.basename(os.path.dirname(p)) for p in passes]
+    assert read == ["product_catalog_csv", "named_catalog_csv", "ip_location_csv", "events_reconcile"]
+
+
 def test_the_latest_page_of_each_target_is_read(spark, scratch_dir):
     day = dt.datetime(2020, 5, 1)
     pages = [("1", "u1", 200, day, "old"), ("1", "u1", 200, day + dt.timedelta(1), "new"), ("1", "u0", 200, day + dt.timedelta(1), "other"),
