find_automated_devices: leave visitor events where they are, count fewer seconds twice

Symptom: The query shuffled about seven times the size of the event table, half of it to take the automated devices' events out of the whole rows.
Evidence: On 0.05 GB of events, 194 of 385 MB shuffled were whole events, moved before Spark could see that the other side of the join was tiny. Another 84 MB were counts per second, each sent to two hours.
Fix: The automated devices are stored first, so Spark knows their size when it plans the join and sends them to the events only while they are below its broadcast limit. Peaks are counted in blocks of six hours, so only a block's first hour is counted twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 458 -> 398 s, shuffle 3.84 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 285 -> 268 MB; at 6 GB of input CPU 1762 -> 1447 s, shuffle 23.37 -> 9.51 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 4.56 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 478 -> 416 s, shuffle 3.58 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 285 -> 268 MB.

@@ -16,6 +16,7 @@ from shopflow.operators.behaviour import SELECT
 from shopflow.operators.checkout import CHECKOUT
 
 HOUR = 3_600
+BLOCK_HOURS = 6
 MAX_PER_HOUR = 300
 BOT_AGENT = r"(?i)bot/|crawler|spider"
 # The most telling contact with recommendations comes first.
@@ -34,16 +35,17 @@ def find_automated_devices(events: DataFrame, max_per_hour: int = MAX_PER_HOUR)
     """Each device with its number of events, the most within 3600 seconds in a row, and whether
     it is automated: by its user agent, or by more than ``max_per_hour`` events in such a stretch.
 
-    A stretch that begins in one clock hour ends in that hour or the next. So each second's count
-    goes to its own hour and to the one before, and no task orders more than two hours of a device.
+    A stretch belongs to the block of hours it begins in, and may end in the first hour of the next.
+    So only a block's first hour is counted in two blocks, and no task orders more than seven hours of a device.
     """
     seconds = (events.where("device_id is not null").groupBy("device_id", F.col("time_stamp").alias("at"))
                .agg(F.countDistinct("_id").alias("n"),
                     F.max(F.coalesce(F.col("user_agent").rlike(BOT_AGENT), F.lit(False))).alias("bot")))
     hour = F.floor(F.col("at") / HOUR)
-    stretch = Window.partitionBy("device_id", "hour").orderBy("at").rangeBetween(0, HOUR - 1)
-    starts = (seconds.select("*", hour.alias("own"), F.explode(F.array(hour, hour - 1)).alias("hour"))
-              .withColumn("within", F.sum("n").over(stretch)).where("hour = own"))
+    own, before = (F.floor(h / BLOCK_HOURS) for h in (hour, hour - 1))
+    stretch = Window.partitionBy("device_id", "block").orderBy("at").rangeBetween(0, HOUR - 1)
+    starts = (seconds.select("*", F.explode(F.array_distinct(F.array(own, before))).alias("block"))
+              .withColumn("within", F.sum("n").over(stretch)).where(F.col("block") == own))
     return (starts.groupBy("device_id").agg(F.sum("n").alias("events"), F.max("within").alias("peak_events"),
                                             F.max("bot").alias("declares_bot"))
             .withColumn("is_automated", F.col("declares_bot") | (F.col("peak_events") > max_per_hour)))

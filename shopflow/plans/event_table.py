@@ -16,10 +16,11 @@ from shopflow.functions.calendar import utc_date_of_epoch
 from shopflow.functions.text import blank_to_null
 from shopflow.operators import visitors
 from shopflow.operators.behaviour import link_customer_devices
-from shopflow.session import checkpoint_root, new_work_dir
+from shopflow.session import checkpoint_root, new_work_dir, scratch_folder
 from shopflow.sources import tables
 from shopflow.sources.published import new_version, publish, read_published, superseded
 from shopflow.sources.schemas import RAW_EVENTS
+from shopflow.sources.writers import write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -117,6 +118,11 @@ def find_automated_devices(spark: SparkSession, tables_dir: str, max_per_hour: i
     checkpoint_root(spark)
     devices = visitors.find_automated_devices(events, max_per_hour).checkpoint()
     version = new_version(root)
-    visitors.without_devices(events, devices.where("is_automated")).write.parquet(version)
+    with scratch_folder(spark, new_work_dir(spark, "automated-devices")) as folder:
+        # Of a stored table Spark knows the size before it plans the join, so it shuffles the
+        # wide events only if the automated devices are too many to be sent to every task.
+        write_parquet(devices.where("is_automated").select("device_id"), f"{folder}/ids")
+        automated = spark.read.schema("device_id string").parquet(f"{folder}/ids")
+        visitors.without_devices(events, automated).write.parquet(version)
     publish(devices.agg(F.count("*").alias("devices"), F.count_if("is_automated").alias("automated")), root, version)
     return devices

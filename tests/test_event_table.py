@@ -107,3 +107,28 @@ def test_live_figures_survive_restarts_late_copies_and_replays(spark, scratch_di
     assert rows(current_activity(spark, root), *columns) == figures_by_hand(made)
     StoreActivity(root)(events(spark, made[90:] + made[:20]), 5)  # the last batch once more
     assert rows(current_activity(spark, root), *columns) == figures_by_hand(made)
+
+
+def test_visitor_events_are_shuffled_only_if_many_devices_are_automated(spark, scratch_dir, monkeypatch, request):
+    odd = [("b", "x bot/1"), ("b", None), (None, "x bot/1"), ("", "Mozilla")]
+    made = [{"_id": f"{i}", "device_id": d, "time_stamp": i, "user_agent": a}
+            for i, (d, a) in enumerate(odd + [(f"visitor {i % 4_000}", None) for i in range(6_000)])]
+    made += made[:9]
+    events(spark, made).write.parquet(f"{scratch_dir}/in/raw_events.parquet")
+    plans, without = [], event_table.visitors.without_devices
+
+    def watched(*tables):
+        left = without(*tables)
+        plans.append(left._jdf.queryExecution().executedPlan().toString())
+        return left
+
+    monkeypatch.setattr(event_table.visitors, "without_devices", watched)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")  # one device is below it, thousands are not
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold))
+    for limit in (300, 0):
+        judged = event_table.find_automated_devices(spark, f"{scratch_dir}/in", limit, f"{scratch_dir}/{limit}")
+        assert judged.where("is_automated").count() == (1 if limit else judged.count())
+        kept = [e for e in made if e["device_id"] is None or (limit and e["device_id"] != "b")]
+        assert rows(read_published(spark, f"{scratch_dir}/{limit}", RAW_EVENTS)) == rows(events(spark, kept))
+    assert ["Exchange hashpartitioning" in p for p in plans] == [False, True]

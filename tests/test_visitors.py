@@ -41,6 +41,14 @@ def test_peaks_match_plain_python(spark):
     assert [r for r in rows(got) if r[0] == "edge"] == [("edge", 3, 2, True, True)]
 
 
+def test_stretches_over_any_full_hour_are_counted_once(spark):
+    hours = [-25, -24, -7, -6, -1, 0, 1, 5, 6, 7, 23, 24, 30]
+    made = [{"_id": f"{h} {s}", "device_id": f"over {h}", "time_stamp": 3_600 * h + s} for h in hours for s in (-3_599, -1, 0, 0, 1, 3_598, 3_599)]
+    odd = [{"_id": "x", "device_id": "over 0"}, {"_id": "y", "device_id": "never"}, {"_id": "z", "device_id": "", "time_stamp": 1}]
+    got = visitors.find_automated_devices(events(spark, made + made[::2] + odd))
+    assert rows(got) == sorted([(f"over {h}", 6, 4, False, False) for h in hours] + [("", 1, 1, False, False)], key=repr)
+
+
 def test_other_devices_and_unknown_ones_keep_their_events(spark):
     made = events(spark, [{"_id": "1", "device_id": "bot"}, {"_id": "2", "device_id": "d"}, {"_id": "3"}])
     assert rows(visitors.without_devices(made, made.where("device_id = 'bot'")), "_id") == [("2",), ("3",)]
