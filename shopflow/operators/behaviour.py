@@ -64,26 +64,29 @@ def sessionize_events(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     Events are first joined to pieces of visits within each hour; pieces that lie close
     enough together are then joined over the hours. Repeated rows of an event count once.
     """
-    at = F.struct(F.col("time_stamp").alias("at"), F.col("_id").alias("id"), "store_id",
-                  F.col("current_url").alias("entry_url"))
-    hour = Window.partitionBy("device_id", "hour").orderBy("first.at", "first.id")
+    # Windows go by plain columns: a field of a struct that they order by would be shuffled
+    # a second time, beside the struct.
+    hour = Window.partitionBy("device_id", "hour").orderBy("at", "id")
     marked = (events.where("device_id is not null")
-              .select("device_id", F.floor(F.col("time_stamp") / 3600).alias("hour"), at.alias("first"),
+              .select("device_id", F.floor(F.col("time_stamp") / 3600).alias("hour"), F.col("time_stamp").alias("at"),
+                      F.col("_id").alias("id"), "store_id", F.col("current_url").alias("entry_url"),
                       (F.col("collection") == VIEW).alias("view"), order_id_of_checkout().alias("order_id"))
-              .withColumn("previous", F.lag("first").over(hour))
-              .where("previous is null or previous.id <> first.id")
-              .withColumn("piece", F.count_if(F.col("first.at") - F.col("previous.at") > gap).over(
+              .withColumns({"position": F.row_number().over(hour), "previous_at": F.lag("at").over(hour),
+                            "previous_id": F.lag("id").over(hour)})
+              .where("position = 1 or previous_id <> id")
+              .withColumn("piece", F.count_if(F.col("at") - F.col("previous_at") > gap).over(
                   hour.rowsBetween(Window.unboundedPreceding, 0))))
+    first = F.min(F.struct("at", "id", "store_id", "entry_url")).alias("first")
     # A piece has one row per order, so that orders can be told apart up to the end.
     pieces = (marked.groupBy("device_id", "hour", "piece", "order_id")
-              .agg(F.min("first").alias("first"), F.max("first.at").alias("last"),
-                   F.count("*").alias("events"), F.count_if("view").alias("views")))
-    history = Window.partitionBy("device_id").orderBy("first.at", "first.id")
+              .agg(first, F.max("at").alias("last"), F.count("*").alias("events"), F.count_if("view").alias("views"))
+              .select("device_id", "first.*", "last", "events", "views", "order_id"))
+    history = Window.partitionBy("device_id").orderBy("at", "id")
     reached = F.max("last").over(history.rowsBetween(Window.unboundedPreceding, -1))
-    return (pieces.withColumn("starts", F.coalesce(F.col("first.at") - reached > gap, F.lit(True)))
+    return (pieces.withColumn("starts", F.coalesce(F.col("at") - reached > gap, F.lit(True)))
             .withColumn("session_no", F.count_if("starts").over(history.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("device_id", "session_no")
-            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events"),
+            .agg(first, F.max("last").alias("last"), F.sum("events").alias("events"),
                  F.sum("views").alias("product_views"), F.countDistinct("order_id").alias("orders"))
             .select("device_id", "session_no", F.timestamp_seconds("first.at").alias("started_at"),
                     F.timestamp_seconds("last").alias("ended_at"),

@@ -77,6 +77,37 @@ def test_sessions_match_plain_python(spark):
                 "events", "product_views", "orders", "store_id", "entry_url") == sorted(expected, key=repr)
 
 
+def test_sessions_of_empty_and_missing_values(spark):
+    sale = {"collection": "checkout_success", "cart_products": "[]"}
+    made = [{"_id": "a", "device_id": "", "time_stamp": -1, "current_url": "u"}, {"_id": "b", "device_id": "", "time_stamp": 1_799, "store_id": "s"},
+            {"_id": "c", "device_id": "", "time_stamp": 3_600, "current_url": ""}, {"_id": "d", "time_stamp": 3_600},
+            {"_id": "", "device_id": "t", "time_stamp": 5, "store_id": "first"}, {"_id": "f", "device_id": "t", "time_stamp": 5, "order_id": "1", **sale},
+            {"_id": "g", "device_id": "n", "store_id": "1"}, {"_id": "h", "device_id": "n", "order_id": "2", "store_id": "2", **sale},
+            {"_id": "i", "device_id": "n", "store_id": "3", "time_stamp": 9},
+            {"device_id": "x", "time_stamp": 1, "store_id": "unnamed"}, {"_id": "j", "device_id": "x", "time_stamp": 2}]
+    assert rows(behaviour.sessionize_events(events(spark, made + made[:6])), "device_id", "session_no", seconds("started_at"),
+                "duration_seconds", "events", "orders", "store_id", "entry_url") == [
+        ("", 1, -1, 1_800, 2, 0, None, "u"), ("", 2, 3_600, 0, 1, 0, None, ""),
+        ("n", 1, None, None, 1, 0, "1", None), ("n", 2, None, None, 1, 1, "2", None), ("n", 3, 9, 0, 1, 0, "3", None),
+        ("t", 1, 5, 0, 2, 1, "first", None), ("x", 1, 1, 0, 1, 0, "unnamed", None)]
+
+
+def columns_shuffled(df):
+    """The type of the rows that each shuffle of ``df`` moves."""
+    todo, found = [df._jdf.queryExecution().executedPlan().initialPlan()], []
+    while todo:
+        node = todo.pop()
+        if node.nodeName() == "Exchange":
+            found.append(node.schema().simpleString())
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
+def test_sessions_shuffle_plain_columns_twice(spark):
+    found = columns_shuffled(behaviour.sessionize_events(events(spark, random_events(1)[0])))
+    assert len(found) == 2 and not any("struct<" in row.removeprefix("struct<") for row in found)
+
+
 def test_campaigns_match_plain_python(spark):
     when = lambda e: (e["time_stamp"], e["_id"])
     seen = set()
